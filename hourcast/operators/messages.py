@@ -30,45 +30,54 @@ def parse_messages(msgs: DataFrame) -> DataFrame:
     Adds ``zone_id``, ``pickup_hour``, ``trip_count``, ``reason`` (null when
     accepted), and ``named_zone`` / ``named_hour``: the JSON-integer zone and
     the pickup_hour text a message carries even when it is rejected.
+
+    The whole decode is one expression whose stages are bound to lambda
+    variables (``transform`` over a one-element array), so the JSON text is
+    parsed once per evaluation even after the optimizer pushes a filter on
+    ``reason`` into the scan stage.
     """
-    doc = codec.json_document(F.col("value"))
-    step = msgs.select("*", doc.alias("__doc"))
-    d = F.col("__doc")
-    step = step.select(
-        "*",
-        codec.is_json_object(d).alias("__obj"),
-        codec.json_field(d, "zone_id").alias("__z"),
-        codec.json_field(d, "pickup_hour").alias("__t"),
-        codec.json_field(d, "trip_count").alias("__n"),
-    )
-    z, t, n = F.col("__z"), F.col("__t"), F.col("__n")
-    text = codec.json_string(t)
-    step = step.select(
-        "*",
-        codec.json_integer(z).alias("__zone"),
-        codec.json_integer(n).alias("__count"),
-        text.alias("named_hour"),
-        codec.parse_local_time(text, codec.MESSAGE_TIME_PATTERN).alias("__ts"),
-    )
-    zone, count, ts = F.col("__zone"), F.col("__count"), F.col("__ts")
-    reason = (
-        F.when(~F.col("__obj"), F.lit("malformed"))
-        .when(codec.is_missing(z) | codec.is_missing(t) | codec.is_missing(n), F.lit("missing_field"))
-        .when(~codec.is_json_integer(z) | ~codec.is_json_integer(n) | ~codec.is_json_string(t), F.lit("bad_type"))
-        .when(ts.isNull(), F.lit("bad_time"))
-        .when(~codec.zone_in_domain(zone) | (count < 0), F.lit("out_of_range"))
-    )
-    ok = reason.isNull()
-    out = step.select(
+    docs = F.array(codec.json_document(F.col("value")))
+    fields = F.transform(docs, lambda d: F.struct(
+        codec.is_json_object(d).alias("obj"),
+        codec.json_field(d, "zone_id").alias("z"),
+        codec.json_field(d, "pickup_hour").alias("t"),
+        codec.json_field(d, "trip_count").alias("n"),
+    ))
+    typed = F.transform(fields, lambda f: F.struct(
+        f["obj"].alias("obj"),
+        (codec.is_missing(f["z"]) | codec.is_missing(f["t"]) | codec.is_missing(f["n"])).alias("missing"),
+        (codec.is_json_integer(f["z"]) & codec.is_json_integer(f["n"]) & codec.is_json_string(f["t"])).alias("typed"),
+        codec.json_integer(f["z"]).alias("zone"),
+        codec.json_integer(f["n"]).alias("count"),
+        codec.json_string(f["t"]).alias("text"),
+    ))
+    decided = F.transform(typed, lambda r: F.struct(
+        r["obj"].alias("obj"), r["zone"].alias("zone"), r["count"].alias("count"), r["text"].alias("text"),
+        codec.parse_local_time(r["text"], codec.MESSAGE_TIME_PATTERN).alias("ts"),
+        r["missing"].alias("missing"), r["typed"].alias("typed"),
+    ))
+    verdict = F.transform(decided, lambda r: F.struct(
+        F.when(~r["obj"], F.lit("malformed"))
+        .when(r["missing"], F.lit("missing_field"))
+        .when(~r["typed"], F.lit("bad_type"))
+        .when(r["ts"].isNull(), F.lit("bad_time"))
+        .when(~codec.zone_in_domain(r["zone"]) | (r["count"] < 0), F.lit("out_of_range"))
+        .alias("reason"),
+        r["obj"].alias("obj"), r["zone"].alias("zone"), r["count"].alias("count"), r["text"].alias("text"),
+        r["ts"].alias("ts"),
+    ))[0]
+    step = msgs.select(*[F.col(c) for c in msgs.columns], verdict.alias("__m"))
+    m = F.col("__m")
+    ok = m["reason"].isNull()
+    return step.select(
         *[F.col(c) for c in msgs.columns],
-        F.when(ok, zone.cast("int")).alias("zone_id"),
-        F.when(ok, ts).alias("pickup_hour"),
-        F.when(ok, count).alias("trip_count"),
-        reason.alias("reason"),
-        F.when(F.col("__obj"), zone).alias("named_zone"),
-        F.when(F.col("__obj"), F.col("named_hour")).alias("named_hour"),
+        F.when(ok, m["zone"].cast("int")).alias("zone_id"),
+        F.when(ok, m["ts"]).alias("pickup_hour"),
+        F.when(ok, m["count"]).alias("trip_count"),
+        m["reason"].alias("reason"),
+        F.when(m["obj"], m["zone"]).alias("named_zone"),
+        F.when(m["obj"], m["text"]).alias("named_hour"),
     )
-    return out
 
 
 def decode_messages(msgs: DataFrame) -> DataFrame:

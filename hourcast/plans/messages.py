@@ -14,11 +14,11 @@ from hourcast.sources import tables
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.parse_messages(tables.read_messages(spark, data_dir))
+    return M.parse_messages(tables.spread(tables.read_messages(spark, data_dir)))
 
 
 def accepted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.accepted(M.decode_messages(tables.read_messages(spark, data_dir)))
+    return M.accepted(M.decode_messages(tables.spread(tables.read_messages(spark, data_dir))))
 
 
 def decode_messages(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:

@@ -134,3 +134,17 @@ def scan_months(trips: DataFrame, months: Iterable[int] = (7, 8, 9)) -> DataFram
         "fare_amount",
         "total_amount",
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    A table stored as one large row group is read by a single task; for
+    CPU-heavy per-row work (JSON or text parsing) one cheap shuffle lets
+    every core take part.  Tables that already arrive in many splits are
+    left untouched, so this costs nothing at cluster scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
