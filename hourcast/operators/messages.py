@@ -9,7 +9,7 @@ every result independent of arrival order and replays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast import config as C
@@ -33,8 +33,7 @@ def parse_messages(msgs: DataFrame) -> DataFrame:
 
     The whole decode is one expression whose stages are bound to lambda
     variables (``transform`` over a one-element array), so the JSON text is
-    parsed once per evaluation even after the optimizer pushes a filter on
-    ``reason`` into the scan stage.
+    parsed once per row.
     """
     docs = F.array(codec.json_document(F.col("value")))
     fields = F.transform(docs, lambda d: F.struct(
@@ -56,27 +55,28 @@ def parse_messages(msgs: DataFrame) -> DataFrame:
         codec.parse_local_time(r["text"], codec.MESSAGE_TIME_PATTERN).alias("ts"),
         r["missing"].alias("missing"), r["typed"].alias("typed"),
     ))
-    verdict = F.transform(decided, lambda r: F.struct(
+    verdicts = F.transform(decided, lambda r: F.struct(
         F.when(~r["obj"], F.lit("malformed"))
         .when(r["missing"], F.lit("missing_field"))
         .when(~r["typed"], F.lit("bad_type"))
         .when(r["ts"].isNull(), F.lit("bad_time"))
         .when(~codec.zone_in_domain(r["zone"]) | (r["count"] < 0), F.lit("out_of_range"))
         .alias("reason"),
-        r["obj"].alias("obj"), r["zone"].alias("zone"), r["count"].alias("count"), r["text"].alias("text"),
-        r["ts"].alias("ts"),
-    ))[0]
-    step = msgs.select(*[F.col(c) for c in msgs.columns], verdict.alias("__m"))
-    m = F.col("__m")
-    ok = m["reason"].isNull()
+        r["obj"].alias("__obj"), r["zone"].alias("__zone"), r["count"].alias("__count"),
+        r["text"].alias("__text"), r["ts"].alias("__ts"),
+    ))
+    # The one-element array is unpacked by a generator: filters on its columns stay above it, so
+    # the text is parsed once and after any repartition of the raw rows.
+    step = msgs.select(*[F.col(c) for c in msgs.columns], F.inline_outer(verdicts))
+    ok = F.col("reason").isNull()
     return step.select(
         *[F.col(c) for c in msgs.columns],
-        F.when(ok, m["zone"].cast("int")).alias("zone_id"),
-        F.when(ok, m["ts"]).alias("pickup_hour"),
-        F.when(ok, m["count"]).alias("trip_count"),
-        m["reason"].alias("reason"),
-        F.when(m["obj"], m["zone"]).alias("named_zone"),
-        F.when(m["obj"], m["text"]).alias("named_hour"),
+        F.when(ok, F.col("__zone").cast("int")).alias("zone_id"),
+        F.when(ok, F.col("__ts")).alias("pickup_hour"),
+        F.when(ok, F.col("__count")).alias("trip_count"),
+        "reason",
+        F.when(F.col("__obj"), F.col("__zone")).alias("named_zone"),
+        F.when(F.col("__obj"), F.col("__text")).alias("named_hour"),
     )
 
 
@@ -110,6 +110,24 @@ def latest_counts(acc: DataFrame, with_messages: bool = True) -> DataFrame:
     return out.select(*cols)
 
 
+def visibility(acc: DataFrame, ttl_days: int = C.HISTORY_TTL_DAYS) -> DataFrame:
+    """Accepted messages with the interval during which each is the store's value.
+
+    A message is what the store returns for its zone-hour from its
+    publication until the next publication for that zone-hour, and at most
+    ``ttl_days`` after it was written.  A point-in-time lookup then needs a
+    single matching row per key instead of an aggregation over every copy
+    and revision; the window runs per zone-hour, a handful of rows each.
+    """
+    w = Window.partitionBy(*KEY).orderBy("published_at", "kafka_partition", "kafka_offset")
+    nxt = F.lead("published_at").over(w)
+    expiry = add_days(F.col("published_at"), ttl_days)
+    return acc.select(
+        *KEY, "trip_count", F.col("published_at").alias("valid_from"),
+        F.when(nxt.isNull(), expiry).otherwise(F.least(nxt, expiry)).alias("valid_to"),
+    )
+
+
 def store_as_of(acc: DataFrame, as_of: str, ttl_days: int = C.HISTORY_TTL_DAYS) -> DataFrame:
     """Compacted store as of ``as_of``: latest count per zone-hour among messages published
     by then, kept only when written within the retention (``published_at > as_of - ttl``)."""

@@ -265,10 +265,11 @@ def ensure_champion(spark: SparkSession, data_dir: str) -> dict:
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.RETRAIN_TRIGGER,
-                        params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+                        params: BoostingParams = DEFAULT_BOOSTING, champion_rmse: float | None = None) -> DataFrame:
     """Retrains on all data up to ``trigger_ts`` with a trailing holdout; promotes through the gate.
 
-    The champion RMSE is read from the run log as of the trigger.  A run
+    The champion RMSE is read from the run log as of the trigger unless
+    ``champion_rmse`` is given (a replay that tracks its own champion).  A run
     record is appended either way; only a promotion registers the model
     and replaces the 'current' baseline and profile snapshots together.
     """
@@ -277,8 +278,11 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.
     train, val = _split(rows)
     sizes = EV.split_sizes(rows).first()
     m = _metrics(MD.predict(model, val))
-    champ = L.current_champion(tables.read_runs(spark, data_dir), trigger_ts).first()
-    champ_rmse = float(champ["champion_rmse"])
+    if champion_rmse is None:
+        champ = L.current_champion(tables.read_runs(spark, data_dir), trigger_ts).first()
+        champ_rmse = float(champ["champion_rmse"])
+    else:
+        champ_rmse = float(champion_rmse)
     promoted = m["val_rmse"] is not None and m["val_rmse"] < C.PROMOTION_FACTOR * champ_rmse
     version = None
     if promoted:

@@ -64,10 +64,10 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def champion(spark: SparkSession, root: str, before=None) -> dict | None:
-    """The highest promoted version (optionally registered for data up to ``before``)."""
+    """The highest promoted version; with ``before``, among models trained on data before it."""
     v = versions(spark, root).filter(F.col("promoted"))
     if before is not None:
-        v = v.filter(F.col("trained_until") <= F.lit(before).cast("timestamp_ntz"))
+        v = v.filter(F.col("trained_until") < F.lit(before).cast("timestamp_ntz"))
     row = v.orderBy(F.col("version").desc()).limit(1).collect()
     return row[0].asDict() if row else None
 

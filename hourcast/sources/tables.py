@@ -89,11 +89,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one raw table under its declared schema."""
+    """Reads one raw table under its declared schema.
+
+    The table is ``{name}.parquet`` (a file or a folder) or, when that does
+    not exist, the files ``{name}-*.parquet`` of a table delivered in parts.
+    """
+    from hourcast.session import path_exists
+
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if path_exists(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}-*.parquet").parquet(data_dir)
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
