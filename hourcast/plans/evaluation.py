@@ -206,3 +206,16 @@ CHECK_FEATURE_CONTRACT_SQL = "WITH t AS (" + TRAINING_SETS_SQL + ")\n" + "\nUNIO
     + (f"count(*) FILTER (WHERE {name} > {hi})::BIGINT" if hi is not None else "0::BIGINT") + " AS above_max FROM t"
     for pos, name, typ, lo, hi in _CONTRACT_ROWS
 )
+
+LOG_RUN_SQL = f"""
+WITH t AS ({TRAINING_SETS_SQL}), v AS (SELECT * FROM t WHERE split = 'validation')
+SELECT 'naive-lag-168' AS run_name,
+  (SELECT count(*) FROM t WHERE split = 'train')::BIGINT AS train_rows,
+  (SELECT count(*) FROM v)::BIGINT AS val_rows, 15 AS n_features,
+  sqrt(avg((trip_count - lag_168h) ^ 2)) AS val_rmse, avg(abs(trip_count - lag_168h)) AS val_mae,
+  avg(CASE WHEN trip_count <> 0 THEN abs(trip_count - lag_168h) / abs(trip_count) END) AS val_mape,
+  sqrt(avg((trip_count - lag_1h) ^ 2)) AS baseline_rmse_lag_1h,
+  sqrt(avg((trip_count - lag_24h) ^ 2)) AS baseline_rmse_lag_24h,
+  sqrt(avg((trip_count - lag_168h) ^ 2)) AS baseline_rmse_lag_168h
+FROM v
+"""

@@ -150,3 +150,29 @@ SELECT f.pickup_hour, f.PULocationID, f.trip_count, f.hour_of_day, f.day_of_week
   f.rolling_mean_168h, f.rolling_std_24h, f.rolling_std_168h, prof.zone_hour_avg, f.split
 FROM f LEFT JOIN prof USING (PULocationID, hour_of_day)
 """
+
+_RETRAIN_WINDOWED_SQL = _WINDOWED_SQL.replace(
+    f"FROM ({DENSE_PANEL_SQL}) p",
+    f"FROM (SELECT * FROM ({DENSE_PANEL_SQL}) q WHERE pickup_hour < TIMESTAMP '2025-07-01' "
+    f"OR pickup_hour <= TIMESTAMP '2025-10-19 23:00:00') p",
+)
+
+RETRAIN_TRAINING_SET_SQL = f"""
+WITH f AS (
+  SELECT pickup_hour, PULocationID, trip_count,
+    hour(pickup_hour)::INTEGER AS hour_of_day, (isodow(pickup_hour) - 1)::INTEGER AS day_of_week,
+    month(pickup_hour)::INTEGER AS month, isodow(pickup_hour) >= 6 AS is_weekend,
+    hour(pickup_hour) IN (7, 8, 9, 17, 18, 19) AS is_rush_hour,
+    lag_1h, lag_24h, lag_168h, rolling_mean_3h, rolling_mean_24h, rolling_mean_168h,
+    rolling_std_24h, rolling_std_168h,
+    CASE WHEN pickup_hour >= TIMESTAMP '2025-10-19 23:00:00' - INTERVAL 30 DAY THEN 'validation' ELSE 'train' END
+      AS split
+  FROM ({_RETRAIN_WINDOWED_SQL}) w WHERE rn > 168
+),
+prof AS (SELECT PULocationID, hour_of_day, avg(trip_count) AS zone_hour_avg
+         FROM f WHERE split = 'train' GROUP BY ALL)
+SELECT f.pickup_hour, f.PULocationID, f.trip_count, f.hour_of_day, f.day_of_week, f.month, f.is_weekend,
+  f.is_rush_hour, f.lag_1h, f.lag_24h, f.lag_168h, f.rolling_mean_3h, f.rolling_mean_24h,
+  f.rolling_mean_168h, f.rolling_std_24h, f.rolling_std_168h, prof.zone_hour_avg, f.split
+FROM f LEFT JOIN prof USING (PULocationID, hour_of_day)
+"""

@@ -9,7 +9,7 @@ from hourcast import config as C
 from hourcast.functions import codec
 from hourcast.operators import messages as M
 from hourcast.plans.trips import DENSE_PANEL_SQL, panel
-from hourcast.session import path_exists, warehouse
+from hourcast.session import cut_lineage, path_exists, warehouse
 from hourcast.sources import tables
 
 
@@ -130,9 +130,9 @@ def publish_messages(spark: SparkSession, data_dir: str, stream_start: str = C.S
     if lo is None:
         return spark.createDataFrame([], "seq bigint, value string")
     seq = (hour_index(F.col(C.BUCKET)) - F.lit(int(lo))) * n_zones + (F.col(C.SERIES) - C.ZONE_MIN) + 1
-    msgs = p.select(seq.cast("long").alias("seq"), codec.encode_message(F.col(C.SERIES), F.col(C.BUCKET),
-                                                                        F.col(C.TARGET)).alias("value"),
-                    F.col(C.BUCKET).cast("date").alias("event_date"))
+    msgs = cut_lineage(p.select(seq.cast("long").alias("seq"),
+                                codec.encode_message(F.col(C.SERIES), F.col(C.BUCKET), F.col(C.TARGET)).alias("value"),
+                                F.col(C.BUCKET).cast("date").alias("event_date")))
     out = f"{warehouse(spark, data_dir)}/topic/zone_demand"
     msgs.repartition("event_date").sortWithinPartitions("seq").write.mode("overwrite").partitionBy(
         "event_date").json(out)

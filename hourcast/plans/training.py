@@ -371,3 +371,13 @@ def score_request_features(model: PipelineModel, feats: DataFrame, version: str)
         "request_id", "zone_id", "pickup_hour",
         clamp_round(F.col("prediction")).alias("predicted_demand"),
         F.lit(version).alias("model_version"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+ENCODE_CATEGORY_SQL = f"""
+WITH z AS (SELECT DISTINCT PULocationID FROM ({FP.TRAINING_SETS_SQL}) t WHERE split = 'train')
+SELECT PULocationID, (row_number() OVER (ORDER BY PULocationID::VARCHAR) - 1)::INTEGER AS zone_index FROM z
+UNION ALL
+SELECT NULL::INTEGER, (SELECT count(*) FROM z)::INTEGER
+"""
