@@ -46,6 +46,22 @@ def drift_baseline(feats: DataFrame, cutoff: str = C.VALIDATION_START) -> DataFr
     )
 
 
+def after_warmup(panel: DataFrame, warmup: int = C.WARMUP_HOURS) -> DataFrame:
+    """Dense-panel rows that keep a full history: hours from the grid's first hour plus ``warmup``.
+
+    Every zone of a dense panel starts at the same first hour, so dropping
+    each zone's first ``warmup`` rows is the same as this time filter, and
+    the profile and drift baseline need no window pass over the panel.
+    """
+    from hourcast.functions.time import add_hours
+
+    first = panel.agg(F.min(C.BUCKET).alias("f")).first()["f"]
+    if first is None:
+        return panel
+    return panel.filter(F.col(C.BUCKET) >= add_hours(F.lit(first).cast("timestamp_ntz"), warmup)).withColumn(
+        "hour_of_day", F.hour(C.BUCKET))
+
+
 def attach_profile(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Left-joins the profile on (zone, hour of day); a missing pair stays null.
 

@@ -46,12 +46,12 @@ def cross_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, data_dir: str, cutoff: str = C.VALIDATION_START) -> DataFrame:
     """Mean demand per zone and hour of day over training feature rows before ``cutoff``."""
-    return PR.seasonal_profile(features(spark, data_dir), cutoff)
+    return PR.seasonal_profile(PR.after_warmup(panel(spark, data_dir)), cutoff)
 
 
 def drift_baseline(spark: SparkSession, data_dir: str, cutoff: str = C.VALIDATION_START) -> DataFrame:
     """Cross-zone summary of every training hour, the hour dropped: the drift reference sample."""
-    return PR.drift_baseline(features(spark, data_dir), cutoff)
+    return PR.drift_baseline(PR.after_warmup(panel(spark, data_dir)), cutoff)
 
 
 def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,13 +28,17 @@ def decode_messages(spark: SparkSession, data_dir: str, write: bool = True) -> D
     to a rejects table so that a bad message never stops a consumer.
     """
     parsed = parsed_messages(spark, data_dir)
-    if write:
-        out = f"{warehouse(spark, data_dir)}/messages/rejects"
-        parsed.filter(F.col("reason").isNotNull()).select(
-            "topic", "kafka_partition", "kafka_offset", "published_at", "value", "reason"
-        ).write.mode("overwrite").parquet(out)
-    return parsed.select("kafka_partition", "kafka_offset", "published_at", "zone_id", "pickup_hour",
-                         "trip_count", "reason")
+    cols = ["kafka_partition", "kafka_offset", "published_at", "zone_id", "pickup_hour", "trip_count", "reason"]
+    if not write:
+        return parsed.select(*cols)
+    # The topic is parsed once into the decoded table; the rejects table is read from it.
+    out = f"{warehouse(spark, data_dir)}/messages"
+    parsed.select(*cols, "topic", "value").write.mode("overwrite").parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    decoded.filter(F.col("reason").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "published_at", "value", "reason"
+    ).write.mode("overwrite").parquet(f"{out}/rejects")
+    return decoded.select(*cols)
 
 
 def history_store(spark: SparkSession, data_dir: str) -> DataFrame:
