@@ -89,7 +89,44 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, tol: float = 1e-6
 
 
 def assert_matches(spark_df, sql: str, data_dir: str, tol: float = 1e-6, key=None) -> int:
-    """Asserts equal multisets of rows (floats within ``tol``); returns the row count."""
-    got = spark_df.toPandas()
-    want = duck(data_dir).execute(sql).fetchdf()
-    return assert_frames_match(got, want, tol, key)
+    """Asserts equal multisets of rows (floats within ``tol``); returns the row count.
+
+    With ``key`` (columns that identify a row) the comparison runs inside
+    DuckDB as a join on the key, which stays fast for panel-sized results.
+    """
+    if not key:
+        got = spark_df.toPandas()
+        want = duck(data_dir).execute(sql).fetchdf()
+        return assert_frames_match(got, want, tol, key)
+    con = duck(data_dir)
+    got = spark_df.toArrow()
+    con.register("got_rows", got)
+    con.execute(f"CREATE TEMP TABLE want_rows AS {sql}")
+    cols = [f.name for f in got.schema]
+    want_cols = [r[0] for r in con.execute("DESCRIBE want_rows").fetchall()]
+    assert sorted(cols) == sorted(want_cols), (cols, want_cols)
+    n_got = con.execute("SELECT count(*) FROM got_rows").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want_rows").fetchone()[0]
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    dup = con.execute(f"SELECT count(*) - count(DISTINCT ({', '.join(key)})) FROM got_rows").fetchone()[0]
+    assert dup == 0, f"{dup} repeated keys"
+    types = dict(con.execute("SELECT column_name, column_type FROM (DESCRIBE want_rows)").fetchall())
+    on = " AND ".join(f"g.{k} IS NOT DISTINCT FROM w.{k}" for k in key)
+    checks = []
+    for c in cols:
+        if c in key:
+            continue
+        if types[c] in ("DOUBLE", "FLOAT") or types[c].startswith("DECIMAL"):
+            checks.append(
+                f"NOT coalesce((g.{c} IS NULL AND w.{c} IS NULL) OR (g.{c} = w.{c}) OR "
+                f"abs(g.{c}::DOUBLE - w.{c}::DOUBLE) <= {tol} * greatest(1, abs(w.{c}::DOUBLE)), false)")
+        else:
+            checks.append(f"g.{c}::VARCHAR IS DISTINCT FROM w.{c}::VARCHAR")
+    bad = " OR ".join(checks) if checks else "false"
+    row = con.execute(
+        f"SELECT count(*) FILTER (WHERE {bad}), any_value(g) FILTER (WHERE {bad}), any_value(w) FILTER (WHERE {bad}) "
+        f"FROM got_rows g JOIN want_rows w ON {on}").fetchone()
+    matched = con.execute(f"SELECT count(*) FROM got_rows g JOIN want_rows w ON {on}").fetchone()[0]
+    assert matched == n_want, f"only {matched} of {n_want} keys match"
+    assert row[0] == 0, f"{row[0]} rows differ, e.g. got {row[1]} want {row[2]}"
+    return n_got

@@ -1,5 +1,7 @@
 """Plan shapes: pushed-down trip filters, one exchange for all features, no Python UDFs."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -13,9 +15,18 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_trip_filters_reach_the_scan(spark):
     df = trips.bucket_counts(spark, os.path.join(data_root(), "sf0.001"))
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = formatted_plan(df)
+    assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,trip_distance:double,PULocationID:int," \
+           "fare_amount:double>" in text
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in text and "LessThan(tpep_pickup_datetime" in text
     assert "GreaterThan(trip_distance,0.0)" in text and "LessThanOrEqual(PULocationID,263)" in text
 
