@@ -63,7 +63,7 @@ def gbt(params: BoostingParams, trees: int, n_categories: int) -> GBTRegressor:
         featuresCol="features", labelCol="label", predictionCol="prediction", lossType="squared",
         maxIter=trees, stepSize=params.learning_rate, maxDepth=params.max_depth,
         subsamplingRate=params.subsample, featureSubsetStrategy=str(params.feature_subsample),
-        seed=params.seed, maxBins=max(32, n_categories + 1), cacheNodeIds=True, checkpointInterval=10,
+        seed=params.seed, maxBins=max(32, n_categories + 1), cacheNodeIds=False,
     )
 
 
