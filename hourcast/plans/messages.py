@@ -138,8 +138,9 @@ def publish_messages(spark: SparkSession, data_dir: str, stream_start: str = C.S
                                 codec.encode_message(F.col(C.SERIES), F.col(C.BUCKET), F.col(C.TARGET)).alias("value"),
                                 F.col(C.BUCKET).cast("date").alias("event_date")))
     out = f"{warehouse(spark, data_dir)}/topic/zone_demand"
-    msgs.repartition("event_date").sortWithinPartitions("seq").write.mode("overwrite").partitionBy(
-        "event_date").json(out)
+    # One folder per event day; within it one line per message value, in seq order.
+    msgs.repartition("event_date").sortWithinPartitions("seq").select("event_date", "value").write.mode(
+        "overwrite").partitionBy("event_date").text(out)
     return msgs.select("seq", "value")
 
 
