@@ -15,7 +15,8 @@ from hourcast.session import warehouse
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel -> feature table (calendar, lags, rolling statistics), warm-up dropped; written."""
     out = f"{warehouse(spark, data_dir)}/features"
-    FE.build_features(panel(spark, data_dir)).write.mode("overwrite").parquet(out)
+    FE.build_features(panel(spark, data_dir)).sortWithinPartitions(C.BUCKET, C.SERIES).write.mode(
+        "overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

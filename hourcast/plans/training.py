@@ -86,8 +86,8 @@ def fit_fixed(spark: SparkSession, data_dir: str, trees: int = 20,
     return model
 
 
-def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingParams
-                             ) -> tuple[PipelineModel, list[tuple[int, float, float]], int]:
+def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingParams, train_curve: bool = True
+                             ) -> tuple[PipelineModel, list[tuple[int, float | None, float]], int]:
     """Grows trees until validation RMSE has not improved for ``patience`` rounds.
 
     Spark's boosting cannot resume a fit, so ensembles are grown in doubling
@@ -97,7 +97,8 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
     best round plus the patience fits in the ensemble; the model is then
     refitted with exactly the best number of trees.  Returns the model, the
     (round, train_rmse, val_rmse) curve up to the last round grown, and the
-    best round.
+    best round.  ``train_curve=False`` skips the training-set RMSE per round
+    (one pass over the training rows) and reports it as null.
     """
     size = min(64, params.max_trees)
     while True:
@@ -108,8 +109,8 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
             break
         size = min(size * 2, params.max_trees)
     grown = min(best + params.patience, params.max_trees)
-    train_curve = per_round_rmse(model, train)
-    curve = [(r, train_curve[r - 1], val_curve[r - 1]) for r in range(1, grown + 1)]
+    train_rmse = per_round_rmse(model, train) if train_curve else [None] * len(val_curve)
+    curve = [(r, train_rmse[r - 1], val_curve[r - 1]) for r in range(1, grown + 1)]
     final = model if best == size else MD.fit_pipeline(train, params, best)
     return final, curve, best
 
@@ -123,7 +124,8 @@ def early_stopped(spark: SparkSession, data_dir: str, rows: DataFrame, key: str,
     model = registry.cached_model(spark, cache, full_key)
     if model is None:
         train, val = _split(rows)
-        model, curve, best = grow_with_early_stopping(train, val, params)
+        # The per-round training RMSE is reported for the first model only.
+        model, curve, best = grow_with_early_stopping(train, val, params, train_curve=(key == "base"))
         spark.createDataFrame(
             [(r, t, v, r == best, r <= best) for r, t, v in curve],
             "round int, train_rmse double, val_rmse double, best boolean, kept boolean",

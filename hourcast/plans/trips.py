@@ -84,8 +84,9 @@ def build_panel(spark: SparkSession, data_dir: str, months: Sequence[int] | None
     out = f"{warehouse(spark, data_dir)}/panel"
     full = panel(spark, data_dir, months)
     history, stream = P.split_by_time(full, stream_start)
-    history.write.mode("overwrite").parquet(f"{out}/history")
-    stream.write.mode("overwrite").parquet(f"{out}/stream")
+    # Sorted by hour within each file, so row-group statistics let time filters skip data.
+    history.sortWithinPartitions(C.BUCKET, C.SERIES).write.mode("overwrite").parquet(f"{out}/history")
+    stream.sortWithinPartitions(C.BUCKET, C.SERIES).write.mode("overwrite").parquet(f"{out}/stream")
     return read_panel_splits(spark, out)
 
 

@@ -38,3 +38,34 @@ def test_snapshot_copies(spark):
     assert not second[("baseline", "original")].written and not second[("profile", "original")].written
     loaded = lifecycle.load_reference_snapshot(spark, data_dir)
     assert loaded.count() == n_base and {r.copy for r in loaded.select("copy").distinct().collect()} == {"current"}
+
+
+def test_gap_filling_preserves_the_total(spark):
+    from pyspark.sql import functions as F
+
+    from hourcast.operators import panel as P
+    from hourcast.plans import trips
+    from hourcast.sources import tables
+
+    data_dir = os.path.join(data_root(), "odd")
+    raw = tables.read_trips(spark, data_dir)
+    months = [f"trips_2025-{m:02d}.parquet" for m in range(1, 13)]
+    valid = raw.filter(P.is_valid_trip() & F.col("source_file").isin(months)).count()
+    panel = trips.panel(spark, data_dir)
+    row = panel.agg(F.sum("trip_count").alias("s"), F.count(F.lit(1)).alias("n"),
+                    F.countDistinct("pickup_hour").alias("h"), F.min("PULocationID").alias("lo"),
+                    F.max("PULocationID").alias("hi")).first()
+    assert row.s == valid
+    assert row.n == 263 * row.h and (row.lo, row.hi) == (1, 263)
+
+
+def test_features_do_not_depend_on_partitioning_or_row_order(spark):
+    from pyspark.sql import functions as F
+
+    from hourcast.operators import features as FE
+    from hourcast.plans import trips
+
+    panel = trips.panel(spark, os.path.join(data_root(), "sf0.001")).filter(F.col("PULocationID") <= 40).cache()
+    a = FE.build_features(panel)
+    b = FE.build_features(panel.repartition(13, F.rand(7)).orderBy(F.rand(3)))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
