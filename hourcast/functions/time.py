@@ -1,9 +1,10 @@
 """Zone-free hour arithmetic on ``TIMESTAMP_NTZ`` columns.
 
-Event times are wall-clock local time with 24 hours every day.  All
-bucketing is done with ``timestampdiff`` / ``timestampadd`` on
-``TIMESTAMP_NTZ`` values, which never consult the session time zone, so a
-daylight-saving gap cannot move an event into another hour.
+Event times are wall-clock local time with 24 hours every day.  Every
+helper here is built from date differences, date parts and day-time
+intervals added to ``TIMESTAMP_NTZ`` values, none of which consult the
+session time zone, so a daylight-saving gap or overlap in the session's
+zone can never move an event into another hour.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 # 1900-01-01 was a Monday: hour and week numbers count from it.
 EPOCH = "1900-01-01 00:00:00"
+EPOCH_DATE = "1900-01-01"
 
 
 def ntz(value: str) -> Column:
@@ -24,30 +26,49 @@ def _epoch() -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{EPOCH}'")
 
 
+def _as_int(n) -> Column:
+    return (n if isinstance(n, Column) else F.lit(int(n))).cast("int")
+
+
 def hour_index(ts: Column) -> Column:
     """Whole hours since the epoch (the hour bucket as a number)."""
-    return F.timestamp_diff("HOUR", _epoch(), ts)
+    days = F.datediff(ts.cast("date"), F.lit(EPOCH_DATE).cast("date")).cast("long")
+    return days * 24 + F.hour(ts)
 
 
 def hour_from_index(idx: Column) -> Column:
     """Inverse of :func:`hour_index`."""
-    return F.timestamp_add("HOUR", idx, _epoch())
+    days = F.floor(idx / 24).cast("int")
+    hours = (idx - F.floor(idx / 24) * 24).cast("int")
+    return _epoch() + F.make_dt_interval(days, hours)
 
 
 def floor_hour(ts: Column) -> Column:
     """Floors a ``TIMESTAMP_NTZ`` to the hour."""
-    return hour_from_index(hour_index(ts))
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def add_hours(ts: Column, hours) -> Column:
     """``ts`` shifted by a (possibly negative) number of hours."""
-    n = hours if isinstance(hours, Column) else F.lit(int(hours))
-    return F.timestamp_add("HOUR", n, ts)
+    return ts + F.make_dt_interval(F.lit(0), _as_int(hours))
 
 
 def add_days(ts: Column, days) -> Column:
-    n = days if isinstance(days, Column) else F.lit(int(days))
-    return F.timestamp_add("DAY", n, ts)
+    return ts + F.make_dt_interval(_as_int(days))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds (with fraction) from ``start`` to ``end``."""
+    def second_of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
+
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("long")
+    return days * 86400 + second_of_day(end) - second_of_day(start)
+
+
+def whole_minutes_between(start: Column, end: Column) -> Column:
+    """Whole minutes from ``start`` to ``end`` (floored)."""
+    return F.floor(seconds_between(start, end) / 60).cast("long")
 
 
 def week_start_date(ts: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hourcast import config as C
 from hourcast.functions import codec
-from hourcast.functions.time import add_days, add_hours, hour_index, ntz, week_start_date, week_start_ts
+from hourcast.functions.time import (add_days, add_hours, hour_index, ntz, week_start_date, week_start_ts,
+                                     whole_minutes_between)
 
 KEY = ["zone_id", "pickup_hour"]
 
@@ -159,7 +160,7 @@ def late_messages(acc: DataFrame) -> DataFrame:
     return acc.filter(F.col("published_at") >= close).select(
         "kafka_partition", "kafka_offset", "zone_id", "pickup_hour", "trip_count", "published_at",
         week_start_date(F.col("pickup_hour")).alias("week_start"),
-        F.timestamp_diff("MINUTE", close, F.col("published_at")).cast("long").alias("delay_minutes"),
+        whole_minutes_between(close, F.col("published_at")).alias("delay_minutes"),
     )
 
 

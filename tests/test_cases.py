@@ -266,3 +266,24 @@ def test_point_in_time_features_of_a_lone_count(spark):
     assert r.rolling_std_24h == pytest.approx(4.898979, abs=1e-6)
     assert r.rolling_std_168h == pytest.approx(1.851640, abs=1e-6)
     assert r.hours_found == 1
+
+
+def test_hour_arithmetic_ignores_the_session_time_zone(spark):
+    from hourcast.functions.time import add_days, add_hours, floor_hour, hour_from_index, hour_index, \
+        whole_minutes_between
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(T(2024, 3, 10, 2, 30), T(2024, 3, 10, 1, 59, 59)),
+                                    (T(2024, 11, 3, 1, 30), T(2024, 11, 3, 1, 0))], "a timestamp_ntz, b timestamp_ntz")
+        got = df.select(
+            floor_hour(F.col("a")).alias("f"), hour_from_index(hour_index(F.col("a"))).alias("r"),
+            add_hours(F.col("b"), 1).alias("h"), add_days(F.col("a"), -8).alias("d"),
+            whole_minutes_between(F.col("b"), F.col("a")).alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [(r.f, r.r) for r in got] == [(T(2024, 3, 10, 2), T(2024, 3, 10, 2)), (T(2024, 11, 3, 1), T(2024, 11, 3, 1))]
+    assert [r.h for r in got] == [T(2024, 3, 10, 2, 59, 59), T(2024, 11, 3, 2)]
+    assert [r.d for r in got] == [T(2024, 3, 2, 2, 30), T(2024, 10, 26, 1, 30)]
+    assert [r.m for r in got] == [30, 30]

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hourcast.config import BoostingParams
+from hourcast.functions.time import add_hours
 from hourcast.operators import evaluate as EV
 from hourcast.operators import features as FE
 from hourcast.operators import model as MD
@@ -32,7 +33,7 @@ def seasonal_rows(spark):
     panel = (
         spark.range(8 * 2688)
         .select(
-            F.timestamp_add("HOUR", t, F.lit(start).cast("timestamp_ntz")).alias("pickup_hour"),
+            add_hours(F.lit(start).cast("timestamp_ntz"), t).alias("pickup_hour"),
             (k + 1).cast("int").alias("PULocationID"),
             F.greatest(F.round(level) + noise, F.lit(0)).cast("long").alias("trip_count"),
         )
