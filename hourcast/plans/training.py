@@ -91,16 +91,17 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
     """Grows trees until validation RMSE has not improved for ``patience`` rounds.
 
     Spark's boosting cannot resume a fit, so ensembles are grown in doubling
-    sizes (64, 128, ... up to ``max_trees``); with a fixed seed each larger
-    fit repeats the smaller one's trees, so the per-round validation curve of
-    the largest fit is the curve of every prefix.  Growing stops once the
+    sizes (patience + 1, then twice that, ... up to ``max_trees``); the first
+    size is the fewest trees that can prove a first-round best.  With a fixed
+    seed each larger fit repeats the smaller one's trees, so the per-round
+    validation curve of the largest fit is the curve of every prefix.  Growing stops once the
     best round plus the patience fits in the ensemble; the model is then
     refitted with exactly the best number of trees.  Returns the model, the
     (round, train_rmse, val_rmse) curve up to the last round grown, and the
     best round.  ``train_curve=False`` skips the training-set RMSE per round
     (one pass over the training rows) and reports it as null.
     """
-    size = min(64, params.max_trees)
+    size = min(params.patience + 1, params.max_trees)
     while True:
         model = MD.fit_pipeline(train, params, size)
         val_curve = per_round_rmse(model, val)
