@@ -69,3 +69,24 @@ def test_features_do_not_depend_on_partitioning_or_row_order(spark):
     a = FE.build_features(panel)
     b = FE.build_features(panel.repartition(13, F.rand(7)).orderBy(F.rand(3)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_published_messages_decode_back_to_the_stream_split(spark):
+    from pyspark.sql import functions as F
+
+    from hourcast.operators import messages as M
+    from hourcast.plans import messages, trips
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    published = messages.publish_messages(spark, data_dir)
+    raw = published.select(
+        F.lit("zone_demand").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("seq").alias("kafka_offset"),
+        F.lit("2026-01-01 00:00:00").cast("timestamp_ntz").alias("published_at"),
+        F.col("value").cast("binary").alias("value"))
+    decoded = M.decode_messages(raw)
+    assert decoded.filter(F.col("reason").isNotNull()).count() == 0
+    got = decoded.select(F.col("zone_id").alias("PULocationID"), "pickup_hour", "trip_count")
+    split = trips.panel(spark, data_dir).filter(F.col("pickup_hour") >= F.lit("2025-07-01").cast("timestamp_ntz"))
+    want = split.select("PULocationID", "pickup_hour", "trip_count")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert published.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first() == (1, want.count(), want.count())
