@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import (bpe, language_mixture, packing, pivot_search, quality_classifier, simhash)
+from hourcast.llm import (bpe, cross_entropy, language_mixture, license_scan, packing, personal_data, pivot_search,
+                          quality_classifier, quality_rules, simhash)
 
 SEQUENCE_TOKENS = 2048
 
@@ -64,3 +65,37 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicates(table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the rules of its language and source."""
+    return quality_rules.judge(table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document.
+
+    The counts and the digest cover e-mail and IP addresses, card and phone numbers; ``spans`` covers all kinds.
+    """
+    base = ["email", "ip", "card", "phone"]
+    found = table(spark, data_dir, "documents").select("doc_id", personal_data.find_spans(F.col("text")).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(personal_data.listed(F.filter("found", lambda s: s["kind"].isin(base))), 256)
+    return found.select("doc_id", *map(count, base), digest.alias("base_sha256"), personal_data.listed(F.col("found")).alias("spans"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan(table(spark, data_dir, "documents"))
+
+
+def score_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles those labelled as good: its background loss less its target loss."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    good = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("target")).distinct()
+    models = cross_entropy.train(documents.join(good, "doc_id", "left"))
+    scored = documents.select("doc_id", cross_entropy.cross_entropy(F.col("text"), models).alias("loss")).select("doc_id", "loss.*")
+    return scored.withColumn("score", F.col("background_loss") - F.col("target_loss"))
