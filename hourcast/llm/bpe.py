@@ -288,10 +288,8 @@ class Encoder:
             span = np.repeat(starts[own] - (np.cumsum(lengths[own]) - lengths[own]), lengths[own])
             self.known = np.append(self.known, flat[span + np.arange(len(span))])
             self.known_at = np.append(self.known_at, self.known_at[-1] + np.cumsum(lengths[own]))
-            hashed = np.append(self.hashes, different[new])
-            order = np.argsort(hashed, kind="stable")
-            self.numbers = np.append(self.numbers, np.arange(len(own)) + len(self.numbers))[order]
-            self.hashes = hashed[order]
+            self.numbers = np.insert(self.numbers, near[new], np.arange(len(own)) + len(self.numbers))
+            self.hashes = np.insert(self.hashes, near[new], different[new])
             near = np.searchsorted(self.hashes, different)
         word = self.numbers[near][which]
 
