@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import language_mixture, packing, personal_data, quality_classifier, queries, simhash
@@ -31,13 +31,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    Of rows with one id, one stays. Rows without an id are only compared with each other, for equal texts.
+    Rows with one id are one document, and stay or go together. Rows without an id cannot be told apart and stay.
     """
     groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id", F.lit(True).alias("__first")).distinct()
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    kept = docs.join(first, "doc_id", "left").where("__first or doc_id is null")
-    return kept.withColumn("__copy", F.row_number().over(same)).where("__copy = 1").select(*docs.columns)
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)  # a hash join sorts no texts
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

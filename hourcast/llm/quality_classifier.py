@@ -105,11 +105,12 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_label: int = 600, lo
     Scoring has no such bounds.
     """
     rated = labels.select("doc_id", "quality").where("doc_id is not null and quality in (0, 1)")
-    candidates = documents.select("doc_id", "text").where(F.length("text") <= longest).join(rated, "doc_id")
-    rows = []
-    for label in (0, 1):
-        chosen = candidates.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "text").limit(rows_per_label)
-        rows += chosen.select("text", "quality").collect()
+    short = documents.select("doc_id", F.length("text").alias("size")).where(F.col("size") <= longest)
+    known = short.join(rated, "doc_id").select("doc_id", "quality").distinct()
+    first = [known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for label in (0, 1)]
+    chosen = F.broadcast(first[0].unionByName(first[1]))  # ids only, so that no text is shuffled
+    rows = documents.select("doc_id", "text").where(F.length("text") <= longest).join(chosen, "doc_id").select("doc_id", "text", "quality").collect()
+    rows.sort(key=lambda r: (r.quality, r.doc_id, r.text))
     return fit([r.text for r in rows], [int(r.quality) for r in rows])
 
 

@@ -39,6 +39,7 @@ def text_function(work: Callable[[pa.Array], pa.Array], returns: str):
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
         parts = [work(part) for part in slices(texts)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else work(texts)
 
     return apply
