@@ -9,7 +9,7 @@ from hourcast import config as C
 
 # Accepted shape of a message's pickup_hour: date, 'T' or one space, time with seconds,
 # an optional fraction of 1 to 6 digits, and no zone suffix.
-MESSAGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+MESSAGE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # ISO form used when publishing messages and building store keys.
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
@@ -22,8 +22,15 @@ INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def json_document(value: Column) -> Column:
-    """The raw bytes as a ``VARIANT``; null unless they are UTF-8 text holding valid JSON."""
-    return F.try_parse_json(F.when(F.is_valid_utf8(value), value.cast("string")))
+    """The raw bytes as a ``VARIANT``; null unless they are UTF-8 text holding one valid JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the first item of a list that must
+    end with the text's own hash.
+    """
+    text = F.when(F.is_valid_utf8(value), value.cast("string"))
+    mark = F.xxhash64(text).cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == mark, F.variant_get(items, "$[0]", "variant"))
 
 
 def is_json_object(doc: Column) -> Column:

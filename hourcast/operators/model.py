@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,5 +103,14 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     return [(n, float(v)) for n, v in zip(names, imp)]
 
 
-def vector_column_to_array(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, vector_to_array(F.col(col)))
+def first_trees(model: PipelineModel, count: int) -> PipelineModel:
+    """The model with only its first ``count`` trees, which are those a smaller fit would have grown."""
+    whole = gbt_stage(model)._java_obj
+    jvm = SparkSession.active().sparkContext._gateway
+    tree_type = jvm.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    trees, weights = jvm.new_array(tree_type, count), jvm.new_array(jvm.jvm.double, count)
+    for i, (tree, weight) in enumerate(zip(whole.trees()[:count], whole.treeWeights()[:count])):
+        trees[i], weights[i] = tree, weight
+    cut = jvm.jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
+    whole.copyValues(cut, jvm.jvm.org.apache.spark.ml.param.ParamMap())
+    return PipelineModel(stages=[*model.stages[:-1], GBTRegressionModel(cut)])

@@ -139,7 +139,7 @@ def publish_messages(spark: SparkSession, data_dir: str, stream_start: str = C.S
                                 F.col(C.BUCKET).cast("date").alias("event_date")))
     out = f"{warehouse(spark, data_dir)}/topic/zone_demand"
     # One folder per event day; within it one line per message value, in seq order.
-    msgs.repartition("event_date").sortWithinPartitions("seq").select("event_date", "value").write.mode(
+    msgs.repartition("event_date").sortWithinPartitions("event_date", "seq").select("event_date", "value").write.mode(
         "overwrite").partitionBy("event_date").text(out)
     return msgs.select("seq", "value")
 

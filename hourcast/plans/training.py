@@ -24,7 +24,7 @@ from hourcast.operators.profiles import drift_baseline as baseline_of
 from hourcast.operators.profiles import seasonal_profile as profile_of
 from hourcast.plans import features as FP
 from hourcast.plans.lifecycle import snapshot_root, write_snapshots
-from hourcast.session import cut_lineage, warehouse
+from hourcast.session import cut_lineage, fingerprint, warehouse
 from hourcast.sources import registry, tables
 
 MODEL_RUN_SCHEMA = (
@@ -38,7 +38,9 @@ def _registry_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def _cache_root(spark: SparkSession, data_dir: str) -> str:
-    return f"{warehouse(spark, data_dir)}/model_cache"
+    """Fitted models of the tables as they are now: a changed table gets a cache of its own."""
+    tag = fingerprint(spark, data_dir, ["taxi_trips", "demand_messages"])
+    return f"{warehouse(spark, data_dir)}/model_cache/{tag}"
 
 
 def _params_key(params: BoostingParams) -> str:
@@ -86,6 +88,17 @@ def fit_fixed(spark: SparkSession, data_dir: str, trees: int = 20,
     return model
 
 
+def best_round(curve: list[float], patience: int) -> int:
+    """The best round (from 1) when growing stops at the first one ``patience`` rounds past the best so far."""
+    best = 0
+    for i, value in enumerate(curve):
+        if value < curve[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
+
+
 def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingParams, train_curve: bool = True
                              ) -> tuple[PipelineModel, list[tuple[int, float | None, float]], int]:
     """Grows trees until validation RMSE has not improved for ``patience`` rounds.
@@ -95,8 +108,8 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
     size is the fewest trees that can prove a first-round best.  With a fixed
     seed each larger fit repeats the smaller one's trees, so the per-round
     validation curve of the largest fit is the curve of every prefix.  Growing stops once the
-    best round plus the patience fits in the ensemble; the model is then
-    refitted with exactly the best number of trees.  Returns the model, the
+    best round plus the patience fits in the ensemble; the model then keeps
+    exactly the trees up to the best round.  Returns the model, the
     (round, train_rmse, val_rmse) curve up to the last round grown, and the
     best round.  ``train_curve=False`` skips the training-set RMSE per round
     (one pass over the training rows) and reports it as null.
@@ -105,14 +118,14 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
     while True:
         model = MD.fit_pipeline(train, params, size)
         val_curve = per_round_rmse(model, val)
-        best = min(range(len(val_curve)), key=lambda i: (val_curve[i], i)) + 1
+        best = best_round(val_curve, params.patience)
         if best + params.patience <= size or size >= params.max_trees:
             break
         size = min(size * 2, params.max_trees)
     grown = min(best + params.patience, params.max_trees)
     train_rmse = per_round_rmse(model, train) if train_curve else [None] * len(val_curve)
     curve = [(r, train_rmse[r - 1], val_curve[r - 1]) for r in range(1, grown + 1)]
-    final = model if best == size else MD.fit_pipeline(train, params, best)
+    final = model if best == size else MD.first_trees(model, best)
     return final, curve, best
 
 

@@ -39,7 +39,8 @@ def warehouse(spark: SparkSession, data_dir: str) -> str:
     never mix their outputs.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None) or f"{checkpoint_root(spark)}/hourcast"
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    address = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(address.encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{tag}"
 
 
@@ -64,6 +65,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Changes when files of the named tables are added, removed or rewritten."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for name in names:
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for s in fs.listStatus(hpath) if fs.exists(hpath) else []:
+            seen.append((name, s.getPath().getName(), s.getLen(), s.getModificationTime()))
+    return hashlib.sha1(repr(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     if not path_exists(spark, path):

@@ -58,9 +58,9 @@ def load_profile(spark: SparkSession, root: str, version: str) -> DataFrame | No
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    nums = [int(n[1:]) for n in list_dirs(spark, root)
-            if n.startswith("v") and n[1:].isdigit() and path_exists(spark, f"{root}/{n}/model/metadata")]
-    return str(max(nums)) if nums else None
+    """The newest version that is saved in full; its row in the list of versions is written last."""
+    newest = versions(spark, root).agg(F.max("version").alias("v")).first()["v"]
+    return None if newest is None else str(newest)
 
 
 def champion(spark: SparkSession, root: str, before=None) -> dict | None:
@@ -74,10 +74,12 @@ def champion(spark: SparkSession, root: str, before=None) -> dict | None:
 
 def cached_model(spark: SparkSession, cache_root: str, key: str) -> PipelineModel | None:
     path = f"{cache_root}/{key}/model"
-    if path_exists(spark, f"{path}/metadata"):
+    if path_exists(spark, f"{cache_root}/{key}/complete/_SUCCESS"):
         return PipelineModel.load(path)
     return None
 
 
 def cache_model(cache_root: str, key: str, model: PipelineModel) -> None:
+    """Saves a fitted model, and a mark that it is complete once all of it is written."""
     model.write().overwrite().save(f"{cache_root}/{key}/model")
+    SparkSession.active().range(1).write.mode("overwrite").parquet(f"{cache_root}/{key}/complete")
