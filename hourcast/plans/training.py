@@ -223,6 +223,40 @@ def attach_predictions(spark: SparkSession, data_dir: str, trees: int = 20) -> D
         C.BUCKET, C.SERIES, C.TARGET, "prediction", (F.col("prediction") - F.col(C.TARGET)).alias("error"))
 
 
+def zone_errors(predicted: DataFrame, zones: DataFrame) -> DataFrame:
+    """Errors of a model's predictions per zone and hour of day, with each zone's name, borough and overall RMSE."""
+    from pyspark.sql import Window
+
+    error = F.col("prediction") - F.col(C.TARGET)
+    cells = predicted.groupBy(C.SERIES, F.hour(C.BUCKET).alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(C.TARGET).alias("avg_actual"), F.sum(error * error).alias("squares"),
+        F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"))
+    zone = Window.partitionBy(C.SERIES)
+    names = zones.select(F.col("LocationID").alias(C.SERIES), F.col("Zone").alias("zone_name"), F.col("Borough").alias("borough"))
+    cells = cells.withColumn("zone_rmse", F.sqrt(F.sum("squares").over(zone) / F.sum("rows").over(zone)))
+    return cells.join(names, C.SERIES, "left").select(
+        C.SERIES, "hour_of_day", "zone_name", "borough", "rows", "avg_actual",
+        F.sqrt(F.col("squares") / F.col("rows")).alias("rmse"), "mae", "bias", "zone_rmse")
+
+
+def model_quality_by_zone(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00:00",
+                          params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Errors per zone and hour of day of the champion at ``as_of``, on the rows that it was validated on.
+
+    The champion is the latest promoted retrained model before ``as_of``, or else the first model.
+    """
+    root = _registry_root(spark, data_dir)
+    retrained = registry.versions(spark, root).filter(F.col("promoted") & F.col("run_name").startswith("retrain"))
+    found = retrained.filter(F.col("trained_until") < F.lit(as_of).cast("timestamp_ntz")).orderBy(
+        F.desc("version")).limit(1).collect()
+    if found:
+        model, rows = registry.load(root, str(found[0]["version"])), retrain_rows(spark, data_dir, str(found[0]["trained_until"]))
+    else:
+        rows = base_rows(spark, data_dir)
+        model, _ = early_stopped(spark, data_dir, rows, "base", params)
+    return zone_errors(MD.predict(model, _split(rows)[1]), tables.read_table(spark, data_dir, "taxi_zones"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str, trees: int = 20) -> DataFrame:
     """The 15 contract features ranked by their share of split gain in the fitted trees."""
     pairs = MD.feature_importance(fit_fixed(spark, data_dir, trees))

@@ -97,6 +97,17 @@ def read_panel_splits(spark: SparkSession, panel_dir: str) -> DataFrame:
     )
 
 
+def zone_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour, borough and service zone, hours without trips included, with the number of zones behind them.
+
+    Boroughs and service zones are taken as they are written; zones without an entry form a group of nulls.
+    """
+    places = tables.read_table(spark, data_dir, "taxi_zones").select(
+        F.col("LocationID").alias(C.SERIES), F.col("Borough").alias("borough"), "service_zone")
+    return panel(spark, data_dir).join(places, C.SERIES, "left").groupBy(C.BUCKET, "borough", "service_zone").agg(
+        F.count(F.lit(1)).alias("zones"), F.sum(C.TARGET).alias("trip_count"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 VALID_TRIPS_SQL = """
@@ -184,3 +195,9 @@ SELECT source_file, date_trunc('month', pickup_hour)::DATE AS pickup_month, coun
          AS misfiled
 FROM ({VALID_TRIPS_SQL}) v GROUP BY ALL
 """
+
+ZONE_BOROUGH_DEMAND_SQL = f"""
+SELECT pickup_hour, Borough AS borough, service_zone, count(*)::BIGINT AS zones, sum(trip_count)::BIGINT AS trip_count
+FROM ({DENSE_PANEL_SQL}) p LEFT JOIN taxi_zones z ON z.LocationID = p.PULocationID
+GROUP BY ALL
+"""

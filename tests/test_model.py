@@ -77,3 +77,17 @@ def test_early_stopping_keeps_the_best_round(spark, seasonal_rows):
     assert len(rounds) == min(best + params.patience, params.max_trees)
     assert vals[best - 1] == min(vals) and vals.index(min(vals)) == best - 1
     assert MD.gbt_stage(model).getNumTrees == best
+
+
+def test_zone_errors(spark):
+    import pandas as pd
+    from hourcast.plans.training import zone_errors
+
+    rows = pd.DataFrame({"PULocationID": [1, 1, 1, 2], "pickup_hour": pd.to_datetime(["2025-06-01 08:00", "2025-06-02 08:00", "2025-06-01 09:00", "2025-06-01 08:00"]),
+                         "trip_count": [4, 2, 0, 1], "prediction": [5.0, 5.0, 2.0, 1.0]})
+    predicted = spark.createDataFrame(rows).selectExpr("int(PULocationID) PULocationID", "cast(pickup_hour as timestamp_ntz) pickup_hour", "trip_count", "prediction")
+    zones = spark.createDataFrame([(1, "A", "North")], "LocationID int, Zone string, Borough string")
+    got = [tuple(r) for r in zone_errors(predicted, zones).orderBy("PULocationID", "hour_of_day").collect()]
+    whole = (14 / 3) ** 0.5
+    assert got == [(1, 8, "A", "North", 2, 3.0, 5.0**0.5, 2.0, 2.0, whole), (1, 9, "A", "North", 1, 0.0, 2.0, 2.0, 2.0, whole),
+                   (2, 8, None, None, 1, 1.0, 0.0, 0.0, 0.0, 0.0)]
