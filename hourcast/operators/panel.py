@@ -200,13 +200,17 @@ def late_trip_report(trips: DataFrame) -> DataFrame:
 def trip_quality_report(trips: DataFrame) -> DataFrame:
     """Rows per delivered file and rejection reason, with the exact duplicate rows among them.
 
-    Duplicates are counted by grouping on all columns (nulls compare equal in
-    grouping); the first aggregation is partial on the map side, so only one
-    row per distinct trip crosses the shuffle.
+    Rows count as equal when two 64-bit hashes of all their columns agree, nulls equal to nulls, so that
+    16 bytes of a trip are shuffled instead of all its columns. Among 10^12 different rows the chance of
+    any false match is below 10^-14.
     """
-    cols = [c for c in trips.columns]
-    labelled = trips.withColumn("reason", F.coalesce(reject_reason(), F.lit("valid")))
-    distinct_rows = labelled.groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("copies"))
+    # Spark's hashes skip nulls, so each column's null flag is hashed too.
+    values = [v for c in trips.columns for v in (F.col(c), F.col(c).isNull())]
+    labelled = trips.select(
+        "source_file", F.coalesce(reject_reason(), F.lit("valid")).alias("reason"),
+        F.xxhash64(*values).alias("hash"), F.xxhash64(F.lit(1), *values).alias("second_hash"))
+    distinct_rows = labelled.groupBy("source_file", "reason", "hash", "second_hash").agg(
+        F.count(F.lit(1)).alias("copies"))
     return distinct_rows.groupBy("source_file", "reason").agg(
         F.sum("copies").cast("long").alias("rows"),
         (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),

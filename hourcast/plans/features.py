@@ -55,17 +55,23 @@ def drift_baseline(spark: SparkSession, data_dir: str, cutoff: str = C.VALIDATIO
     return PR.drift_baseline(PR.after_warmup(panel(spark, data_dir)), cutoff)
 
 
-def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First model's rows: history-split features with the train profile, split at June 1st."""
-    feats = features(spark, data_dir).filter(F.col(C.BUCKET) < F.lit(C.STREAM_START).cast("timestamp_ntz"))
+def training_sets(spark: SparkSession, data_dir: str, counts: DataFrame | None = None) -> DataFrame:
+    """First model's rows: history-split features with the train profile, split at June 1st.
+
+    ``counts`` is the dense panel, if the caller has it already.
+    """
+    feats = FE.build_features(panel(spark, data_dir) if counts is None else counts).filter(F.col(C.BUCKET) < F.lit(C.STREAM_START).cast("timestamp_ntz"))
     return PR.training_sets(feats, C.VALIDATION_START)
 
 
 def retrain_training_set(spark: SparkSession, data_dir: str, trigger_ts: str = C.RETRAIN_TRIGGER,
-                         holdout_days: int = C.HOLDOUT_DAYS) -> DataFrame:
+                         holdout_days: int = C.HOLDOUT_DAYS, counts: DataFrame | None = None) -> DataFrame:
     """Rows of a retrain as of ``trigger_ts``: all history plus stream hours up to it,
-    features rebuilt, a trailing holdout of ``holdout_days`` days."""
-    return PR.retrain_training_set(panel(spark, data_dir), trigger_ts, holdout_days)
+    features rebuilt, a trailing holdout of ``holdout_days`` days.
+
+    ``counts`` is the dense panel, if the caller has it already.
+    """
+    return PR.retrain_training_set(panel(spark, data_dir) if counts is None else counts, trigger_ts, holdout_days)
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).

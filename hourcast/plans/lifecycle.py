@@ -10,7 +10,7 @@ from hourcast.functions.time import ntz
 from hourcast.operators import lifecycle as L
 from hourcast.plans.features import DRIFT_BASELINE_SQL, drift_baseline, seasonal_profile
 from hourcast.plans.trips import DENSE_PANEL_SQL, panel
-from hourcast.session import list_dirs, path_exists, warehouse
+from hourcast.session import cut_lineage, list_dirs, path_exists, warehouse
 from hourcast.sources import tables
 
 
@@ -29,31 +29,44 @@ def current_champion(spark: SparkSession, data_dir: str, as_of: str = "2026-01-0
     return L.current_champion(tables.read_runs(spark, data_dir), as_of)
 
 
-SNAPSHOTS = ("baseline", "profile")
-COPIES = ("original", "current")
-
-
 def snapshot_root(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse(spark, data_dir)}/snapshots"
 
 
-def write_snapshots(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> DataFrame:
-    """Writes each frame as an 'original' copy (only when absent) and a 'current' copy (always).
+def published_folder(spark: SparkSession, root: str, copy: str) -> str | None:
+    """Folder of the newest published version of a copy ('original' or 'current'), or None."""
+    if not path_exists(spark, f"{root}/published"):
+        return None
+    known = spark.read.schema("copy string, version int").parquet(f"{root}/published")
+    newest = known.filter(F.col("copy") == copy).agg(F.max("version").alias("v")).first()["v"]
+    return None if newest is None else f"{root}/v{newest:06d}"
 
-    The 'current' copies are first written side by side into a staging
-    version and only then published, so baseline and profile change together.
+
+def publish_snapshots(spark: SparkSession, root: str, copy: str, frames: dict[str, DataFrame]) -> str:
+    """Writes the frames to a folder of their own, then makes it the newest version of ``copy``.
+
+    Readers find a version by its row in ``published``, which is written last. A stop at any earlier
+    point leaves them with the version before, so baseline and profile always belong together.
     """
-    rows = []
-    for name, df in frames.items():
-        original = f"{root}/{name}/original"
-        existed = path_exists(spark, f"{original}/_SUCCESS")
-        if not existed:
-            df.write.mode("overwrite").parquet(original)
-        rows.append((name, "original", spark.read.parquet(original).count(), not existed))
+    version = max((int(n[1:]) for n in list_dirs(spark, root) if n.startswith("v")), default=0) + 1
+    folder = f"{root}/v{version:06d}"
     for name, df in frames.items():
-        current = f"{root}/{name}/current"
-        df.write.mode("overwrite").parquet(current)
-        rows.append((name, "current", spark.read.parquet(current).count(), True))
+        df.write.parquet(f"{folder}/{name}")
+    spark.createDataFrame([(copy, version)], "copy string, version int").coalesce(1).write.mode("append").parquet(
+        f"{root}/published")
+    return folder
+
+
+def write_snapshots(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> DataFrame:
+    """Publishes the frames as the 'original' copy, unless there is one, and as the new 'current' copy."""
+    original = published_folder(spark, root, "original")
+    first = original is None
+    if first:
+        original = publish_snapshots(spark, root, "original", frames)
+        frames = {name: spark.read.parquet(f"{original}/{name}") for name in frames}
+    current = publish_snapshots(spark, root, "current", frames)
+    rows = [(name, copy, spark.read.parquet(f"{folder}/{name}").count(), written)
+            for copy, folder, written in (("original", original, first), ("current", current, True)) for name in frames]
     return spark.createDataFrame(rows, "snapshot string, copy string, rows bigint, written boolean")
 
 
@@ -66,42 +79,49 @@ def save_reference_snapshots(spark: SparkSession, data_dir: str, cutoff: str = C
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The 'current' copy of a snapshot, falling back to 'original'; fails when neither exists."""
     for copy in ("current", "original"):
-        path = f"{root}/{name}/{copy}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return spark.read.parquet(path).withColumn("copy", F.lit(copy))
+        folder = published_folder(spark, root, copy)
+        if folder is not None:
+            return spark.read.parquet(f"{folder}/{name}").withColumn("copy", F.lit(copy))
     raise FileNotFoundError(f"no {name} snapshot under {root}: run save_reference_snapshots first")
 
 
 def load_reference_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift baseline from its 'current' copy, else its 'original' copy."""
     root = snapshot_root(spark, data_dir)
-    if not path_exists(spark, f"{root}/baseline"):
+    if not path_exists(spark, f"{root}/published"):
         save_reference_snapshots(spark, data_dir)
     return read_snapshot(spark, root, "baseline").select(
         "total_demand", "avg_demand", "std_demand", "peak_demand", "copy")
 
 
 def backfill_store_root(spark: SparkSession, data_dir: str) -> str:
-    return f"{warehouse(spark, data_dir)}/history_store/backfill"
+    return f"{warehouse(spark, data_dir)}/history_store/by_date"
+
+
+STORE_SCHEMA = "zone_id int, pickup_hour timestamp_ntz, trip_count bigint, date date"
 
 
 def load_into_store(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Appends one load of (zone_id, pickup_hour, trip_count) rows, partitioned by date.
+    """Loads (zone_id, pickup_hour, trip_count) rows, one for each zone-hour; the last load wins.
 
-    Every load gets the next sequence number; readers keep, per zone-hour,
-    the value of the highest load, so the last write wins and reloading the
-    same rows changes nothing that readers see.
+    The store holds one copy of each zone-hour, partitioned by date. A load replaces the dates that it
+    touches and carries over their stored zone-hours that it lacks; other dates are not read.
     """
-    loads = [int(n.split("=", 1)[1]) for n in list_dirs(spark, root) if n.startswith("load=")]
-    seq = max(loads, default=0) + 1
-    rows.withColumn("date", F.col("pickup_hour").cast("date")).write.mode("errorifexists").partitionBy(
-        "date").parquet(f"{root}/load={seq}")
+    keys = ["date", "zone_id", "pickup_hour"]
+    rows = cut_lineage(rows.withColumn("date", F.col("pickup_hour").cast("date")))
+    if path_exists(spark, root):
+        span = rows.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+        stored = spark.read.schema(STORE_SCHEMA).parquet(root).filter(
+            F.col("date").between(F.lit(span["first"]), F.lit(span["last"])))
+        touched = stored.join(rows.select("date").distinct(), "date", "left_semi")
+        rows = rows.unionByName(cut_lineage(touched.join(rows.select(keys), keys, "left_anti")))
+    rows.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "date").parquet(root)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """Current store contents: the last loaded value per zone-hour."""
-    df = spark.read.option("basePath", root).parquet(f"{root}/load=*")
-    return df.groupBy("zone_id", "pickup_hour").agg(F.max_by("trip_count", "load").alias("trip_count"))
+    return spark.read.schema(STORE_SCHEMA).parquet(root).drop("date")
 
 
 def backfill_history(spark: SparkSession, data_dir: str, start: str = "2025-06-01 00:00:00",

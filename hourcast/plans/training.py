@@ -23,7 +23,8 @@ from hourcast.operators import model as MD
 from hourcast.operators.profiles import drift_baseline as baseline_of
 from hourcast.operators.profiles import seasonal_profile as profile_of
 from hourcast.plans import features as FP
-from hourcast.plans.lifecycle import snapshot_root, write_snapshots
+from hourcast.plans.lifecycle import publish_snapshots, published_folder, snapshot_root, write_snapshots
+from hourcast.plans.trips import stored_panel
 from hourcast.session import cut_lineage, fingerprint, warehouse
 from hourcast.sources import registry, tables
 
@@ -50,11 +51,12 @@ def _params_key(params: BoostingParams) -> str:
 
 def base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first model's training and validation rows, checkpointed once per job."""
-    return cut_lineage(FP.training_sets(spark, data_dir))
+    return cut_lineage(FP.training_sets(spark, data_dir, stored_panel(spark, data_dir)))
 
 
 def retrain_rows(spark: SparkSession, data_dir: str, trigger_ts: str) -> DataFrame:
-    return cut_lineage(FP.retrain_training_set(spark, data_dir, trigger_ts))
+    """A retrain's rows from the stored panel, so that repeated retrains do not scan the trips again."""
+    return cut_lineage(FP.retrain_training_set(spark, data_dir, trigger_ts, counts=stored_panel(spark, data_dir)))
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -271,9 +273,9 @@ def feature_importance(spark: SparkSession, data_dir: str, trees: int = 20) -> D
 def train_and_evaluate(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Trains the first model (train before June, early stopping on June) and registers it.
 
-    Saves the baseline and profile snapshots, registers the model as a new
-    version (promoted when no champion exists yet, else through the gate),
-    appends a run record and returns it.
+    Registers the model as a new version (promoted when no champion exists
+    yet, else through the gate), saves the baseline and profile snapshots if
+    it is promoted or there are none yet, appends a run record and returns it.
     """
     rows = base_rows(spark, data_dir)
     model, _ = early_stopped(spark, data_dir, rows, "base", params)
@@ -282,11 +284,13 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, params: BoostingParam
     m = _metrics(MD.predict(model, val))
     base = EV.naive_baselines(val).first()
     profile, baseline = _profile_and_baseline(rows)
-    write_snapshots(spark, snapshot_root(spark, data_dir), {"baseline": baseline, "profile": profile})
     root = _registry_root(spark, data_dir)
     champ = registry.champion(spark, root)
     champ_rmse = float("inf") if champ is None else champ["val_rmse"]
     promoted = m["val_rmse"] is not None and m["val_rmse"] < C.PROMOTION_FACTOR * champ_rmse
+    snapshots = snapshot_root(spark, data_dir)
+    if promoted or published_folder(spark, snapshots, "current") is None:
+        write_snapshots(spark, snapshots, {"baseline": baseline, "profile": profile})
     version = registry.register(spark, root, model, profile, "base-model",
                                 dt.datetime.fromisoformat(C.VALIDATION_START), m["val_rmse"], promoted)
     _append_model_run(spark, data_dir, {
@@ -337,9 +341,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.
     version = None
     if promoted:
         profile, baseline = _profile_and_baseline(rows)
-        root = snapshot_root(spark, data_dir)
-        for name, df in (("baseline", baseline), ("profile", profile)):
-            df.write.mode("overwrite").parquet(f"{root}/{name}/current")
+        publish_snapshots(spark, snapshot_root(spark, data_dir), "current", {"baseline": baseline, "profile": profile})
         version = registry.register(spark, _registry_root(spark, data_dir), model, profile,
                                     f"retrain-{trigger_ts[:10]}", dt.datetime.fromisoformat(trigger_ts),
                                     m["val_rmse"], True)
@@ -358,14 +360,17 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.
 
 def champion_challenger_eval(spark: SparkSession, data_dir: str, trigger_ts: str = C.RETRAIN_TRIGGER,
                              params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
-    """Scores the champion and a candidate retrained at ``trigger_ts`` on the same trailing holdout."""
+    """Scores the champion and a candidate retrained at ``trigger_ts`` on the same trailing holdout.
+
+    The champion is the latest model promoted before ``trigger_ts``, or else the first model.
+    """
     rows = retrain_rows(spark, data_dir, trigger_ts)
     root = _registry_root(spark, data_dir)
-    ensure_champion(spark, data_dir)
     champ = registry.champion(spark, root, before=trigger_ts)
     if champ is None:
-        raise RuntimeError(f"no model was promoted before {trigger_ts}")
-    champion_model = registry.load(root, str(champ["version"]))
+        champion_model, _ = early_stopped(spark, data_dir, base_rows(spark, data_dir), "base", params)
+    else:
+        champion_model = registry.load(root, str(champ["version"]))
     candidate, _ = early_stopped(spark, data_dir, rows, f"retrain-{trigger_ts.replace(' ', 'T')}", params)
     _, val = _split(rows)
     c = _metrics(MD.predict(champion_model, val))

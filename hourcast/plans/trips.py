@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourcast import config as C
 from hourcast.operators import panel as P
-from hourcast.session import cut_lineage, warehouse
+from hourcast.session import cut_lineage, fingerprint, path_exists, warehouse
 from hourcast.sources import tables
 
 
@@ -21,21 +21,16 @@ def scan_months(spark: SparkSession, data_dir: str, months: Sequence[int] = (7,
 def trip_rejects(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Every trip labelled with the first rule it breaks (null when it counts).
 
-    Writes accepted trips and a quarantine of rejected trips with their
-    reason, then returns the labelled rows read back from both.
+    One pass over the trips writes the accepted ones and a quarantine of the rejected ones with their
+    reason, as the two partitions of ``outcome``; the labelled rows are then read back from both.
     """
     labelled = P.label_trips(tables.read_trips(spark, data_dir))
     if not write:
         return labelled
-    out = f"{warehouse(spark, data_dir)}/trips"
-    accepted = labelled.filter(F.col("reason").isNull())
-    rejected = labelled.filter(F.col("reason").isNotNull())
-    accepted.write.mode("overwrite").parquet(f"{out}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    schema = labelled.schema
-    return spark.read.schema(schema).parquet(f"{out}/accepted").unionByName(
-        spark.read.schema(schema).parquet(f"{out}/quarantine")
-    )
+    out = f"{warehouse(spark, data_dir)}/labelled_trips"
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    labelled.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return spark.read.schema(labelled.schema).parquet(out).select(*labelled.columns)
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +69,14 @@ def panel(spark: SparkSession, data_dir: str, months: Sequence[int] | None = tup
     return P.dense_panel(counts)
 
 
+def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense panel, computed once for the trip files as they are now and then read back from storage."""
+    out = f"{warehouse(spark, data_dir)}/panel_of_files/{fingerprint(spark, data_dir, ['taxi_trips'])}"
+    if not path_exists(spark, f"{out}/_SUCCESS"):
+        panel(spark, data_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def build_panel(spark: SparkSession, data_dir: str, months: Sequence[int] | None = tuple(range(1, 13)),
                 stream_start: str = C.STREAM_START) -> DataFrame:
     """Raw monthly files -> dense panel, written as a history and a stream split.
