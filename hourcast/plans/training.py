@@ -241,11 +241,11 @@ def zone_errors(predicted: DataFrame, zones: DataFrame) -> DataFrame:
         F.sqrt(F.col("squares") / F.col("rows")).alias("rmse"), "mae", "bias", "zone_rmse")
 
 
-def model_quality_by_zone(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00:00",
-                          params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
-    """Errors per zone and hour of day of the champion at ``as_of``, on the rows that it was validated on.
+def champion_at(spark: SparkSession, data_dir: str, as_of: str, params: BoostingParams = DEFAULT_BOOSTING
+                ) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """The champion at ``as_of`` with the rows that it was trained and validated on.
 
-    The champion is the latest promoted retrained model before ``as_of``, or else the first model.
+    It is the latest promoted retrained model before ``as_of``, or else the first model.
     """
     root = _registry_root(spark, data_dir)
     retrained = registry.versions(spark, root).filter(F.col("promoted") & F.col("run_name").startswith("retrain"))
@@ -256,7 +256,14 @@ def model_quality_by_zone(spark: SparkSession, data_dir: str, as_of: str = "2025
     else:
         rows = base_rows(spark, data_dir)
         model, _ = early_stopped(spark, data_dir, rows, "base", params)
-    return zone_errors(MD.predict(model, _split(rows)[1]), tables.read_table(spark, data_dir, "taxi_zones"))
+    return model, *_split(rows)
+
+
+def model_quality_by_zone(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00:00",
+                          params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Errors per zone and hour of day of the champion at ``as_of``, on the rows that it was validated on."""
+    model, _, validation = champion_at(spark, data_dir, as_of, params)
+    return zone_errors(MD.predict(model, validation), tables.read_table(spark, data_dir, "taxi_zones"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, trees: int = 20) -> DataFrame:

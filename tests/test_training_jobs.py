@@ -1,5 +1,6 @@
 """Training, promotion and scoring jobs end to end, on ten weeks of trips and with few trees."""
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -7,9 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.config import FEATURE_COLUMNS, BoostingParams
+from hourcast.config import FEATURE_COLUMNS, HISTORY_FEATURES, BoostingParams
 from hourcast.operators import requests as R
-from hourcast.plans import lifecycle, training
+from hourcast.operators.messages import accepted, decode_messages
+from hourcast.plans import lifecycle, residuals, training
 from tests.conftest import data_root
 
 FEW_TREES = BoostingParams(max_trees=2, patience=1)
@@ -74,6 +76,42 @@ def test_predictions_of_a_fixed_number_of_trees(spark, folder):
     assert sum(r.importance for r in ranked) == pytest.approx(1)
 
 
+def test_weekly_errors_of_the_champion(spark, folder):
+    report = residuals.forecast_residual_drift(spark, folder, params=FEW_TREES).collect()
+    assert report and len({r.week_start for r in report}) == len(report)
+    for r in report:
+        assert r.rows > 0 and r.p10 <= r.p50 <= r.p90 and abs(r.bias) <= r.rmse
+        assert r.distance >= 0 and r.drifted == (r.score > 0.1)
+    quality = training.model_quality_by_zone(spark, folder, params=FEW_TREES)
+    assert quality.count() == 263 * 24 and quality.where("abs(bias) > mae + 1e-9 or mae > rmse + 1e-9").isEmpty()
+
+
+def test_weekly_histories_equal_lookups_at_the_close_of_the_week(spark, folder):
+    acc = accepted(decode_messages(spark.read.parquet(f"{folder}/demand_messages.parquet"))).cache()
+    week = datetime.date(2025, 7, 14)
+    got = residuals.weekly_histories(acc, [week]).toPandas()
+    asked = spark.createDataFrame(got[["zone_id", "pickup_hour"]]).select(
+        F.col("zone_id").cast("int").alias("zone_id"), F.col("pickup_hour").cast("timestamp_ntz").alias("pickup_hour"),
+        F.expr("zone_id * 1000000L + unix_seconds(cast(pickup_hour as timestamp)) div 3600").alias("request_id"),
+        F.lit("2025-07-21 00:59:59.999999").cast("timestamp_ntz").alias("received_at"))
+    history = R.point_in_time_lookup(R.history_keys(asked), acc, "history_hour", ttl_days=10_000)
+    want = asked.join(R.history_features(history), "request_id").toPandas()
+    both = got.merge(want, on=["zone_id", "pickup_hour"], suffixes=("", "_looked_up"))
+    assert len(both) == len(got) > 0
+    for name in HISTORY_FEATURES:
+        assert both[name].to_numpy() == pytest.approx(both[f"{name}_looked_up"].to_numpy())
+
+
+def test_errors_like_those_of_the_holdout_are_no_drift(spark):
+    errors = [-1.0, 0.0, 0.5, 2.0]
+    holdout = spark.createDataFrame([(1, e) for e in errors] + [(2, 99.0)], "zone_id int, error double")
+    weeks = [(datetime.date(2025, 7, 7), 1, 3, e) for e in errors] + [(datetime.date(2025, 7, 14), 1, 3, e + 1) for e in errors]
+    rows = spark.createDataFrame(weeks, "week_start date, zone_id int, trip_count long, error double")
+    same, moved = residuals.residual_report(rows, holdout).orderBy("week_start").collect()
+    assert (same.distance, same.drifted, same.p10, same.p50, same.p90) == (0.0, False, -1.0, 0.0, 2.0)
+    assert moved.distance == pytest.approx(1.0) and moved.drifted
+
+
 def test_a_stop_between_snapshot_writes_leaves_the_old_pair(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     old, new = spark.range(3), spark.range(5)
