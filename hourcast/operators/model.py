@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -15,6 +17,9 @@ ZONE_TEXT = "zone_text"
 ZONE_INDEX = "zone_index"
 NUMERIC_FEATURES = tuple(c for c in C.FEATURE_COLUMNS if c != C.SERIES)
 MODEL_INPUTS = (*NUMERIC_FEATURES, ZONE_INDEX)
+# The same features with the hour and weekday on a circle in place of the two flags.
+CYCLICAL_FEATURES = (*(c for c in NUMERIC_FEATURES if c not in ("is_weekend", "is_rush_hour")),
+                     "hour_sin", "hour_cos", "dow_sin", "dow_cos")
 
 
 def with_zone_text(df: DataFrame, zone_col: str = C.SERIES) -> DataFrame:
@@ -40,10 +45,15 @@ def encoding_table(model: StringIndexerModel) -> DataFrame:
     return session.createDataFrame(rows, "PULocationID int, zone_index int")
 
 
+def input_columns(df: DataFrame) -> list[str]:
+    """The features among the columns of ``df``, of whichever set."""
+    return [c for c in dict.fromkeys((*NUMERIC_FEATURES, *CYCLICAL_FEATURES)) if c in df.columns]
+
+
 def model_input(df: DataFrame) -> DataFrame:
     """Numeric model inputs: flags as 0/1 and a missing profile value as 0.0."""
     cols = []
-    for c in NUMERIC_FEATURES:
+    for c in input_columns(df):
         v = F.col(c).cast("double")
         if c == "zone_hour_avg":
             v = F.coalesce(v, F.lit(0.0))
@@ -51,8 +61,8 @@ def model_input(df: DataFrame) -> DataFrame:
     return with_zone_text(df).select("*", *cols)
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"x_{c}" for c in NUMERIC_FEATURES] + [ZONE_INDEX], outputCol="features",
+def assembler(numeric: Sequence[str] = NUMERIC_FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=[f"x_{c}" for c in numeric] + [ZONE_INDEX], outputCol="features",
                            handleInvalid="keep")
 
 
@@ -70,18 +80,19 @@ def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(C.TARGET).cast("double"))
 
 
-def fit_pipeline(train: DataFrame, params: BoostingParams, trees: int) -> PipelineModel:
+def fit_pipeline(train: DataFrame, params: BoostingParams, trees: int,
+                 numeric: Sequence[str] = NUMERIC_FEATURES) -> PipelineModel:
     """Fits encoding, assembly and boosting on the training rows."""
     enc = fit_zone_encoding(train)
     n_cat = len(enc.labels) + 1
-    pipe = Pipeline(stages=[enc, assembler(), gbt(params, trees, n_cat)])
+    pipe = Pipeline(stages=[enc, assembler(numeric), gbt(params, trees, n_cat)])
     return pipe.fit(with_label(model_input(train)))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with ``prediction`` (unclamped), keeping every input column."""
     out = model.transform(model_input(rows))
-    return out.drop("features", ZONE_TEXT, ZONE_INDEX, *[f"x_{c}" for c in NUMERIC_FEATURES])
+    return out.drop("features", ZONE_TEXT, ZONE_INDEX, *[f"x_{c}" for c in input_columns(rows)])
 
 
 def design_matrix(rows: DataFrame, enc: StringIndexerModel) -> DataFrame:

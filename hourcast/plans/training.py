@@ -9,6 +9,8 @@ and registers what it must.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hourcast import config as C
 from hourcast.config import DEFAULT_BOOSTING, BoostingParams
+from hourcast.functions.calendar import cyclical_columns
 from hourcast.functions.codec import clamp_round
 from hourcast.operators import evaluate as EV
 from hourcast.operators import lifecycle as L
@@ -34,7 +37,7 @@ MODEL_RUN_SCHEMA = (
 )
 
 
-def _registry_root(spark: SparkSession, data_dir: str) -> str:
+def registry_root(spark: SparkSession, data_dir: str) -> str:
     return f"{warehouse(spark, data_dir)}/registry"
 
 
@@ -54,9 +57,10 @@ def base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(FP.training_sets(spark, data_dir, stored_panel(spark, data_dir)))
 
 
-def retrain_rows(spark: SparkSession, data_dir: str, trigger_ts: str) -> DataFrame:
-    """A retrain's rows from the stored panel, so that repeated retrains do not scan the trips again."""
-    return cut_lineage(FP.retrain_training_set(spark, data_dir, trigger_ts, counts=stored_panel(spark, data_dir)))
+def retrain_rows(spark: SparkSession, data_dir: str, trigger_ts: str, counts: DataFrame | None = None) -> DataFrame:
+    """A retrain's rows from ``counts``, by default the stored panel, so that retrains do not scan the trips again."""
+    counts = stored_panel(spark, data_dir) if counts is None else counts
+    return cut_lineage(FP.retrain_training_set(spark, data_dir, trigger_ts, counts=counts))
 
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,7 +105,8 @@ def best_round(curve: list[float], patience: int) -> int:
     return best + 1
 
 
-def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingParams, train_curve: bool = True
+def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingParams, train_curve: bool = True,
+                             numeric: Sequence[str] = MD.NUMERIC_FEATURES
                              ) -> tuple[PipelineModel, list[tuple[int, float | None, float]], int]:
     """Grows trees until validation RMSE has not improved for ``patience`` rounds.
 
@@ -118,7 +123,7 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
     """
     size = min(params.patience + 1, params.max_trees)
     while True:
-        model = MD.fit_pipeline(train, params, size)
+        model = MD.fit_pipeline(train, params, size, numeric)
         val_curve = per_round_rmse(model, val)
         best = best_round(val_curve, params.patience)
         if best + params.patience <= size or size >= params.max_trees:
@@ -132,7 +137,8 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
 
 
 def early_stopped(spark: SparkSession, data_dir: str, rows: DataFrame, key: str,
-                  params: BoostingParams = DEFAULT_BOOSTING) -> tuple[PipelineModel, DataFrame]:
+                  params: BoostingParams = DEFAULT_BOOSTING, numeric: Sequence[str] = MD.NUMERIC_FEATURES
+                  ) -> tuple[PipelineModel, DataFrame]:
     """Early-stopped model for ``rows`` and its per-round curve (both memoised under ``key``)."""
     cache = _cache_root(spark, data_dir)
     full_key = f"{key}-early-{_params_key(params)}-p{params.patience}-m{params.max_trees}"
@@ -141,7 +147,7 @@ def early_stopped(spark: SparkSession, data_dir: str, rows: DataFrame, key: str,
     if model is None:
         train, val = _split(rows)
         # The per-round training RMSE is reported for the first model only.
-        model, curve, best = grow_with_early_stopping(train, val, params, train_curve=(key == "base"))
+        model, curve, best = grow_with_early_stopping(train, val, params, train_curve=(key == "base"), numeric=numeric)
         spark.createDataFrame(
             [(r, t, v, r == best, r <= best) for r, t, v in curve],
             "round int, train_rmse double, val_rmse double, best boolean, kept boolean",
@@ -247,7 +253,7 @@ def champion_at(spark: SparkSession, data_dir: str, as_of: str, params: Boosting
 
     It is the latest promoted retrained model before ``as_of``, or else the first model.
     """
-    root = _registry_root(spark, data_dir)
+    root = registry_root(spark, data_dir)
     retrained = registry.versions(spark, root).filter(F.col("promoted") & F.col("run_name").startswith("retrain"))
     found = retrained.filter(F.col("trained_until") < F.lit(as_of).cast("timestamp_ntz")).orderBy(
         F.desc("version")).limit(1).collect()
@@ -291,7 +297,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, params: BoostingParam
     m = _metrics(MD.predict(model, val))
     base = EV.naive_baselines(val).first()
     profile, baseline = _profile_and_baseline(rows)
-    root = _registry_root(spark, data_dir)
+    root = registry_root(spark, data_dir)
     champ = registry.champion(spark, root)
     champ_rmse = float("inf") if champ is None else champ["val_rmse"]
     promoted = m["val_rmse"] is not None and m["val_rmse"] < C.PROMOTION_FACTOR * champ_rmse
@@ -315,27 +321,58 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, params: BoostingParam
                                          "baseline_rmse_lag_168h double")
 
 
-def ensure_champion(spark: SparkSession, data_dir: str) -> dict:
-    """The registry's champion, training and registering the first model when there is none."""
-    root = _registry_root(spark, data_dir)
-    champ = registry.champion(spark, root)
+def compare_feature_sets(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Trains the production features and a set with cyclical time features on the same rows and compares the errors.
+
+    The second set learns at a rate of 0.03. A run record is appended for each; no model is registered.
+    """
+    rows = base_rows(spark, data_dir).select("*", *cyclical_columns(F.col(C.BUCKET)))
+    setups = [("production", "base", MD.NUMERIC_FEATURES, params),
+              ("notebook", "base-cyclical", MD.CYCLICAL_FEATURES, replace(params, learning_rate=0.03))]
+    found = []
+    for name, key, numeric, settings in setups:
+        model, _ = early_stopped(spark, data_dir, rows, key, settings, numeric)
+        train, val = (_metrics(MD.predict(model, part)) for part in _split(rows))
+        n_features = len(numeric) + 1
+        _append_model_run(spark, data_dir, {
+            "run_name": f"features-{name}", "model_version": None, "trigger_ts": None, "train_rows": train["rows"],
+            "val_rows": val["rows"], "n_features": n_features, "val_rmse": val["val_rmse"], "val_mae": val["val_mae"],
+            "val_mape": val["val_mape"], "champion_rmse": None, "promoted": False})
+        found.append((name, n_features, settings.learning_rate, train["rows"], val["rows"], MD.gbt_stage(model).getNumTrees,
+                      train["val_rmse"], val["val_rmse"], val["val_mae"], val["val_mape"]))
+    best = min(found, key=lambda r: float("inf") if r[7] is None else r[7])[0]  # the first of equals
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in found],
+        "setup string, n_features int, learning_rate double, train_rows bigint, val_rows bigint, trees int, "
+        "train_rmse double, val_rmse double, val_mae double, val_mape double, best boolean")
+
+
+def ensure_champion(spark: SparkSession, data_dir: str, before: str | None = None,
+                    params: BoostingParams = DEFAULT_BOOSTING) -> dict:
+    """The registry's champion, or the champion at ``before``; without one, the first model is trained and registered."""
+    root = registry_root(spark, data_dir)
+    champ = registry.champion(spark, root, before)
     if champ is None:
-        train_and_evaluate(spark, data_dir)
-        champ = registry.champion(spark, root)
+        train_and_evaluate(spark, data_dir, params)
+        first = registry.versions(spark, root).filter(F.col("run_name") == "base-model")
+        champ = registry.champion(spark, root, before) or first.orderBy(F.desc("version")).first().asDict()
     return champ
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.RETRAIN_TRIGGER,
-                        params: BoostingParams = DEFAULT_BOOSTING, champion_rmse: float | None = None) -> DataFrame:
+                        params: BoostingParams = DEFAULT_BOOSTING, champion_rmse: float | None = None,
+                        rows: DataFrame | None = None, key: str = "retrain") -> DataFrame:
     """Retrains on all data up to ``trigger_ts`` with a trailing holdout; promotes through the gate.
 
     The champion RMSE is read from the run log as of the trigger unless
     ``champion_rmse`` is given (a replay that tracks its own champion).  A run
     record is appended either way; only a promotion registers the model
     and replaces the 'current' baseline and profile snapshots together.
+    Other training rows than those of the whole panel come as ``rows``, with
+    a ``key`` that names them in the model cache.
     """
-    rows = retrain_rows(spark, data_dir, trigger_ts)
-    model, _ = early_stopped(spark, data_dir, rows, f"retrain-{trigger_ts.replace(' ', 'T')}", params)
+    rows = retrain_rows(spark, data_dir, trigger_ts) if rows is None else rows
+    model, _ = early_stopped(spark, data_dir, rows, f"{key}-{trigger_ts.replace(' ', 'T')}", params)
     train, val = _split(rows)
     sizes = EV.split_sizes(rows).first()
     m = _metrics(MD.predict(model, val))
@@ -349,7 +386,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.
     if promoted:
         profile, baseline = _profile_and_baseline(rows)
         publish_snapshots(spark, snapshot_root(spark, data_dir), "current", {"baseline": baseline, "profile": profile})
-        version = registry.register(spark, _registry_root(spark, data_dir), model, profile,
+        version = registry.register(spark, registry_root(spark, data_dir), model, profile,
                                     f"retrain-{trigger_ts[:10]}", dt.datetime.fromisoformat(trigger_ts),
                                     m["val_rmse"], True)
     _append_model_run(spark, data_dir, {
@@ -372,7 +409,7 @@ def champion_challenger_eval(spark: SparkSession, data_dir: str, trigger_ts: str
     The champion is the latest model promoted before ``trigger_ts``, or else the first model.
     """
     rows = retrain_rows(spark, data_dir, trigger_ts)
-    root = _registry_root(spark, data_dir)
+    root = registry_root(spark, data_dir)
     champ = registry.champion(spark, root, before=trigger_ts)
     if champ is None:
         champion_model, _ = early_stopped(spark, data_dir, base_rows(spark, data_dir), "base", params)
@@ -393,7 +430,7 @@ def score_saved_model(spark: SparkSession, data_dir: str, params: BoostingParams
     """Saves the first model as a new version, loads the latest version back and scores June with it."""
     rows = base_rows(spark, data_dir)
     model, _ = early_stopped(spark, data_dir, rows, "base", params)
-    root = _registry_root(spark, data_dir)
+    root = registry_root(spark, data_dir)
     profile, _ = _profile_and_baseline(rows)
     registry.register(spark, root, model, profile, "base-model", dt.datetime.fromisoformat(C.VALIDATION_START),
                       None, False)
@@ -413,7 +450,7 @@ def score_requests(spark: SparkSession, data_dir: str, write: bool = True) -> Da
     from hourcast.plans import serving as SV
 
     champ = ensure_champion(spark, data_dir)
-    root = _registry_root(spark, data_dir)
+    root = registry_root(spark, data_dir)
     version = str(champ["version"])
     model = registry.load(root, version)
     profile = registry.load_profile(spark, root, version)

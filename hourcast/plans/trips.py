@@ -84,13 +84,16 @@ def build_panel(spark: SparkSession, data_dir: str, months: Sequence[int] | None
     Both splits are overwritten on every run.  The returned frame reads the
     written splits back, so later steps start from stored data.
     """
-    out = f"{warehouse(spark, data_dir)}/panel"
-    full = panel(spark, data_dir, months)
+    return write_panel_splits(panel(spark, data_dir, months), f"{warehouse(spark, data_dir)}/panel", stream_start)
+
+
+def write_panel_splits(full: DataFrame, out: str, stream_start: str = C.STREAM_START) -> DataFrame:
+    """Replaces the panel's history and stream split below ``out`` and reads both back."""
     history, stream = P.split_by_time(full, stream_start)
     # Sorted by hour within each file, so row-group statistics let time filters skip data.
     history.sortWithinPartitions(C.BUCKET, C.SERIES).write.mode("overwrite").parquet(f"{out}/history")
     stream.sortWithinPartitions(C.BUCKET, C.SERIES).write.mode("overwrite").parquet(f"{out}/stream")
-    return read_panel_splits(spark, out)
+    return read_panel_splits(full.sparkSession, out)
 
 
 def read_panel_splits(spark: SparkSession, panel_dir: str) -> DataFrame:
