@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hourcast.config import FEATURE_COLUMNS, HISTORY_FEATURES, BoostingParams
 from hourcast.operators import requests as R
 from hourcast.operators.messages import accepted, decode_messages
-from hourcast.plans import lifecycle, residuals, training
+from hourcast.plans import deliveries, forecasts, lifecycle, residuals, training, trips
 from tests.conftest import data_root
 
 FEW_TREES = BoostingParams(max_trees=2, patience=1)
@@ -76,6 +76,53 @@ def test_predictions_of_a_fixed_number_of_trees(spark, folder):
     assert sum(r.importance for r in ranked) == pytest.approx(1)
 
 
+def test_feature_sets_are_compared_on_the_same_rows(spark, folder):
+    production, cyclical = training.compare_feature_sets(spark, folder, FEW_TREES).collect()
+    assert (production.setup, production.n_features, cyclical.setup, cyclical.n_features) == ("production", 15, "notebook", 17)
+    assert production.train_rows == cyclical.train_rows and production.val_rows == cyclical.val_rows == JUNE_ROWS
+    assert production.val_rmse == pytest.approx(training.train_and_evaluate(spark, folder, FEW_TREES).first().val_rmse)
+    assert production.best == (production.val_rmse <= cyclical.val_rmse) != cyclical.best
+
+
+def test_retraining_when_a_month_is_delivered(spark, folder):
+    first = deliveries.monthly_retrain(spark, folder, 7, FEW_TREES).first()
+    changes = deliveries.update_panel(spark, folder, 7)
+    assert changes.where("old_count is null").count() == first.added_zone_hours > 0
+    assert changes.where("new_count > old_count").count() == first.revised_zone_hours
+    before_holdout = trips.panel(spark, folder, range(1, 8)).where("pickup_hour < '2025-07-01 23:00:00'").count()
+    assert str(first.trigger_ts) == "2025-07-31 23:00:00" and first.train_rows == before_holdout - 263 * 168
+    assert first.promoted == (first.val_rmse < 0.95 * first.champion_rmse) == (first.model_version is not None)
+
+
+def test_forecasts_for_all_zones(spark, folder):
+    rows = forecasts.forecast_all_zones(spark, folder, "2025-07-05 08:30:00", FEW_TREES).toPandas()
+    assert sorted(rows.zone_id) == list(range(1, 264)) and not rows.isna().any().any()
+    assert (rows.hours_found == 168).all() and (rows.predicted_demand >= 0).all()
+
+
+def test_the_history_store_holds_what_was_known(spark):
+    def hour(text: str) -> str:
+        return f"timestamp_ntz'2025-07-{text}'"
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    panel = spark.sql(f"select {hour('10 07:00')} as pickup_hour, 1 as PULocationID, 5L as trip_count "
+                      f"union all select {hour('10 08:00')}, 1, 99L union all select {hour('09 08:00')}, 2, 7L")
+    told = "select 1 as zone_id, {} as pickup_hour, {} as trip_count, {} as published_at, 0 as kafka_partition, {} as kafka_offset"
+    messages = spark.sql(" union all ".join(told.format(*row) for row in (
+        (hour("10 07:00"), "20L", hour("10 08:01"), "1L"),
+        (hour("10 07:00"), "24L", hour("10 08:02"), "2L"),  # a revision
+        (hour("10 07:00"), "50L", hour("10 09:00"), "3L"))))  # told later than the forecast
+    for _ in range(2):
+        forecasts.fill_store(root, panel, messages, "2025-07-10 08:30:00")
+        stored = spark.read.parquet(root)
+        assert sorted((r.zone_id, r.trip_count) for r in stored.collect()) == [(1, 24), (2, 7)]
+    found = {r.zone_id: r for r in forecasts.zone_histories(stored, "2025-07-10 08:30:00").collect()}
+    assert len(found) == 263 and (found[3].hours_found, found[3].lag_1h, found[3].rolling_std_24h) == (0, 0, 0)
+    assert (found[2].lag_1h, found[2].lag_24h, found[2].hours_found) == (0, 7, 1)
+    names = ("lag_1h", "rolling_mean_3h", "rolling_mean_24h", "rolling_mean_168h", "rolling_std_24h", "rolling_std_168h")
+    assert [found[1][n] for n in names] == pytest.approx([24, 8, 1, 0.142857, 4.898979, 1.851640], abs=1e-6)
+
+
 def test_weekly_errors_of_the_champion(spark, folder):
     report = residuals.forecast_residual_drift(spark, folder, params=FEW_TREES).collect()
     assert report and len({r.week_start for r in report}) == len(report)
