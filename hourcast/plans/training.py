@@ -110,9 +110,10 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
                              ) -> tuple[PipelineModel, list[tuple[int, float | None, float]], int]:
     """Grows trees until validation RMSE has not improved for ``patience`` rounds.
 
-    Spark's boosting cannot resume a fit, so ensembles are grown in doubling
-    sizes (patience + 1, then twice that, ... up to ``max_trees``); the first
-    size is the fewest trees that can prove a first-round best.  With a fixed
+    Spark's boosting cannot resume a fit, so a larger ensemble starts anew.
+    The first has patience + 1 trees, the fewest that can prove a first-round
+    best.  When more are needed, the next ends at the best round plus the patience, or
+    has twice the trees if the error still fell in the second half.  With a fixed
     seed each larger fit repeats the smaller one's trees, so the per-round
     validation curve of the largest fit is the curve of every prefix.  Growing stops once the
     best round plus the patience fits in the ensemble; the model then keeps
@@ -128,7 +129,7 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
         best = best_round(val_curve, params.patience)
         if best + params.patience <= size or size >= params.max_trees:
             break
-        size = min(size * 2, params.max_trees)
+        size = min(best + params.patience if best <= size // 2 else size * 2, params.max_trees)
     grown = min(best + params.patience, params.max_trees)
     train_rmse = per_round_rmse(model, train) if train_curve else [None] * len(val_curve)
     curve = [(r, train_rmse[r - 1], val_curve[r - 1]) for r in range(1, grown + 1)]
