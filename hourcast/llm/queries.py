@@ -94,8 +94,6 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document resembles those labelled as good: its background loss less its target loss."""
-    documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    good = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("target")).distinct()
-    models = cross_entropy.train(documents.join(good.hint("shuffle_hash"), "doc_id", "left"))
-    scored = documents.select("doc_id", cross_entropy.cross_entropy(F.col("text"), models).alias("loss")).select("doc_id", "loss.*")
+    good = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    scored = cross_entropy.cross_entropy(table(spark, data_dir, "documents"), good)
     return scored.withColumn("score", F.col("background_loss") - F.col("target_loss"))

@@ -229,12 +229,38 @@ def test_language_mixtures(spark, documents, empty):
     assert documents.select(language_mixture.language(F.col("text"), language_mixture.train(empty)).alias("f")).where("f.lang != 'und'").count() == 0
 
 
-def test_cross_entropy_prefers_the_target(spark, documents, empty):
-    df = spark.createDataFrame([("aba abab abba " * 30, True), ("xyz zyx yzx " * 30, False), ("xyz zzy " * 30, None)], "text string, target boolean")
-    models = cross_entropy.train(df)
-    texts = spark.createDataFrame([("abba aba",), ("zyx xyz",), ("",), (None,)], "text string").coalesce(1)
-    near, far, nothing, null = (r.s for r in texts.select(cross_entropy.cross_entropy(F.col("text"), models).alias("s")).collect())
+def plain_losses(texts, chosen, weight=5.0):
+    """Each text's mean loss under the pairs of the other chosen texts."""
+    split = [(t or "").lower().split() for t in texts]
+    vocabulary, means = len({w for words in split for w in words}), []
+    for i, words in enumerate(split):
+        others = [x for j, x in enumerate(split) if j != i and j in chosen and x]
+        single = collections.Counter(w for x in others for w in x)
+        before = single + collections.Counter({None: len(others)})
+        pairs = collections.Counter(p for x in others for p in zip([None, *x], x))
+        alone = {w: (single[w] + 1) / (single.total() + vocabulary) for w in words}
+        chances = [(pairs[v, w] + weight * alone[w]) / (before[v] + weight) for v, w in zip([None, *words], words)]
+        means.append(-sum(map(np.log, chances)) / max(1, len(words)))
+    return means
+
+
+def test_cross_entropy_prefers_the_target(spark, documents, empty, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "BUCKET_WORDS", 64)
+    texts = ["aba abab abba " * 30, "xyz zyx yzx " * 30, "xyz zzy " * 30, "abba aba", "zyx xyz", "", None, "abba Aba abab"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in cross_entropy.cross_entropy(df, df.where("doc_id in (0, 7)")).collect()}
+    near, far, nothing, null = (got[i] for i in (3, 4, 5, 6))
     assert near.background_loss - near.target_loss > 0 > far.background_loss - far.target_loss
-    assert nothing == null and nothing.n_tokens == 0 and near.n_tokens == 8
-    none = cross_entropy.train(empty.select("text", F.lit(True).alias("target")))
-    assert documents.select(cross_entropy.cross_entropy(F.col("text"), none).alias("s")).where("s.target_loss = s.background_loss").count() == len(TEXTS) + 2
+    assert nothing[1:] == null[1:] == (0, 0, 0) and near.n_tokens == 2
+    assert np.allclose([got[i].target_loss for i in range(8)], plain_losses(texts, {0, 7}))
+    assert np.allclose([got[i].background_loss for i in range(8)], plain_losses(texts, set(range(8))))
+    assert cross_entropy.cross_entropy(documents, documents).count() == len(TEXTS) + 2
+    assert cross_entropy.cross_entropy(empty, documents).count() == 0
+
+
+def test_cross_entropy_tells_texts_of_a_rare_script_apart(spark):
+    latin = [(i, "the quick brown fox jumps over a lazy dog 0123456789 .,;:!?()-+*/=%&#@ " * 40) for i in range(20)]
+    rare = [(20, "河水流过古老的石桥"), (21, "春天股票市场上涨"), (22, "古老的石桥"), (23, "股票市场")]
+    df = spark.createDataFrame(latin + rare, "doc_id long, text string")
+    got = {r.doc_id: r.background_loss - r.target_loss for r in cross_entropy.cross_entropy(df, df.where("doc_id = 20")).collect()}
+    assert got[22] > got[23] + 0.5
