@@ -1,9 +1,10 @@
 """License notices in texts, found by voting along diagonals.
 
-All pairs of neighbouring words of all texts are joined, by hash, to the places where license templates
-have them. Pairs of one notice share the difference of the two places, their diagonal. Diagonals that
-lie close together, as after a missing word, are merged, and a notice counts if enough of its template
-is covered. Everything runs as DataFrame operations.
+Pairs of words of all texts are joined, by hash, to the places where license templates have them. Pairs of
+one notice share the difference of the two places, their diagonal. Diagonals that lie close together, as
+after a missing word, are merged. Pairs may skip a word, so that the words beside a missing, added or
+changed one still count. A notice counts if it has enough of its template's words, and all those that tell
+it from similar licenses. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PAIR = 2
+REACH = 2
 NEAR = 2
 COVERED = 0.75
 SEPARATORS = r"[\x00-/:-`{-\x7f]+"
@@ -22,16 +23,17 @@ PHRASES = (
     ("general public license", "gpl"),
     ("all rights reserved", "reserved"),
 )
-#: Notices that may differ a little.
+#: Notices that may differ a little, with the words that they must have.
 NOTICES = (
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("released under the mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("this work is licensed under a creative commons attribution", "cc"),
-    ("licensed under cc by nc 4 0", "cc-by-nc-4.0"),
-    ("subject to the terms of the mozilla public license", "mpl"),
-    ("licensed under the gnu lesser general public license", "lgpl"),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache 2"),
+    ("licensed under the apache license v2 0", "apache-2.0", "apache v2"),
+    ("released under the mit license", "mit", "mit"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", ""),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", ""),
+    ("this work is licensed under a creative commons attribution", "cc", "creative commons"),
+    ("licensed under cc by nc 4 0", "cc-by-nc-4.0", "cc nc 4"),
+    ("subject to the terms of the mozilla public license", "mpl", "mozilla"),
+    ("licensed under the gnu lesser general public license", "lgpl", "lesser"),
 )
 
 
@@ -45,18 +47,25 @@ def words_of(text: Column) -> Column:
 
 
 def word_pairs(words: Column) -> Column:
-    """The hash of every two neighbouring words, with the place of the first."""
-    pairs = F.transform(words, lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + 1)).alias("hash"), i.alias("at")))
-    return F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
+    """The hash of every two words at most REACH places apart, with the place of the first and their distance."""
+
+    def apart(reach: int) -> Column:
+        pairs = F.transform(words, lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + reach)).alias("hash"), i.alias("at"), F.lit(reach).alias("reach")))
+        return F.slice(pairs, F.lit(1), F.greatest(F.size(words) - reach, F.lit(0)))
+
+    return F.concat(*map(apart, range(1, REACH + 1)))
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """One row for each pair of words of each template."""
-    rows = [(text, label, exact) for group, exact in ((PHRASES, True), (NOTICES, False)) for text, label in group]
-    every = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(t).alias("notice"), F.lit(label).alias("label"), F.lit(exact).alias("exact")) for i, (t, label, exact) in enumerate(rows)])
+    """One row for each pair of words of each template; exact phrases have pairs of neighbours only."""
+    rows = [(text, label, "", True) for text, label in PHRASES] + [(*notice, False) for notice in NOTICES]
+    every = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(t).alias("notice"), F.lit(label).alias("label"), F.lit(exact).alias("exact"),
+                               F.array(*[F.lit(t.split().index(word)) for word in needed.split()]).cast("array<int>").alias("needed"))
+                      for i, (t, label, needed, exact) in enumerate(rows)])
     df = spark.range(1).select(F.explode(every).alias("t")).select("t.*").withColumn("words", words_of(F.col("notice")))
-    df = df.select("template", "label", "exact", (F.size("words") - 1).alias("pairs"), F.explode(word_pairs(F.col("words"))).alias("pair"))
-    return df.select("template", "label", "exact", "pairs", F.col("pair.hash").alias("hash"), F.col("pair.at").alias("template_at"))
+    df = df.select("template", "label", "exact", "needed", F.size("words").alias("size"), F.explode(word_pairs(F.col("words"))).alias("pair"))
+    df = df.where(~F.col("exact") | (F.col("pair.reach") == 1))
+    return df.select("template", "label", "exact", "needed", "size", F.col("pair.hash").alias("hash"), F.col("pair.at").alias("template_at"), F.col("pair.reach").alias("template_reach"))
 
 
 def text_key(text: Column) -> Column:
@@ -70,21 +79,24 @@ def find_notices(documents: DataFrame) -> DataFrame:
     Needs columns doc_id and text; others are ignored. A null text counts as empty. Rows that repeat an id
     and its text have their notices listed once.
     """
-    known = F.broadcast(templates(documents.sparkSession))  # about a hundred rows
+    known = templates(documents.sparkSession)  # about two hundred rows
+    hashes = [row["hash"] for row in known.select("hash").distinct().collect()]
     worded = documents.select("doc_id", text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words"))
-    paired = worded.select("doc_id", "text_key", F.explode(word_pairs(F.col("words"))).alias("pair"))
-    votes = paired.select("doc_id", "text_key", F.col("pair.hash").alias("hash"), F.col("pair.at").alias("at")).join(known, "hash")
-
-    document = ["doc_id", "text_key", "template", "label", "exact", "pairs"]
-    diagonals = votes.groupBy(*document, (F.col("at") - F.col("template_at")).alias("diagonal")).agg(F.collect_set("template_at").alias("covered"))
+    pairs = F.filter(word_pairs(F.col("words")), lambda pair: pair["hash"].isin(hashes))
+    paired = worded.select("doc_id", "text_key", F.explode(pairs).alias("pair")).select("doc_id", "text_key", "pair.*")
+    votes = paired.join(F.broadcast(known), "hash").where(~F.col("exact") | (F.col("reach") == 1))
+
+    document = ["doc_id", "text_key", "template", "label", "exact", "needed", "size"]
+    both = F.array(F.col("template_at"), F.col("template_at") + F.col("template_reach"))
+    diagonals = votes.groupBy(*document, (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
+        F.array_distinct(F.flatten(F.collect_set(both))).alias("covered"), F.min("at").alias("start"), F.max(F.col("at") + F.col("reach") + 1).alias("end"))
     # A lone pair of a longer notice is everyday language; what could still add up with its neighbours stays.
     place = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(place) > NEAR, F.lit(True)) | F.col("exact")
     merged = diagonals.withColumn("run", F.sum(apart.cast("int")).over(place)).groupBy(*document, "run").agg(
-        F.min(F.col("diagonal") + F.array_min("covered")).alias("start"), F.max(F.col("diagonal") + F.array_max("covered") + PAIR).alias("end"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n"))
-    coverage = F.col("n") / F.col("pairs")
-    verified = F.when(F.col("exact"), F.col("n") == F.col("pairs")).otherwise(coverage >= COVERED)
+        F.min("start").alias("start"), F.max("end").alias("end"), F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"))
+    coverage = F.size("covered") / F.col("size")
+    verified = F.when(F.col("exact"), coverage == 1).otherwise((coverage >= COVERED) & (F.size(F.array_except("needed", "covered")) == 0))
     return merged.where(verified).select("doc_id", "text_key", "label", "exact", "start", "end", coverage.alias("coverage"))
 
 

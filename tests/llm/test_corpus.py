@@ -183,6 +183,20 @@ def test_licenses(documents, empty):
     assert license_scan.scan(documents).count() == len(TEXTS) + 2 and license_scan.scan(empty).count() == 0
 
 
+def test_notices_with_one_word_missing_or_changed(spark):
+    texts = [("Licensed under the Apache License 2.0", "apache-2.0"), ("Licensed under the Apache License, v2.0", "apache-2.0"),
+             ("Licensed under the Apache License, Version 1.1", ""), ("Released under the BSD license", ""),
+             ("Licensed under the GNU Library General Public License", "gpl"), ("Licensed under CC BY-SA 4.0", "cc-by")]
+    for notice, label, needed in license_scan.NOTICES:
+        words = notice.split()
+        for i in (i for i, word in enumerate(words) if word not in needed.split()):
+            texts += [(" ".join(["see", *words[:i], *other, *words[i + 1 :], "here"]), label) for other in ([], ["other"])]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in license_scan.scan(df).collect()}
+    assert [(text, got[i]) for i, (text, label) in enumerate(texts) if label not in got[i]] == []
+    assert [got[i] for i in range(2, 6)] == [[""], [""], ["gpl"], ["cc-by"]]
+
+
 def test_quality_rules(documents, empty):
     for r in quality_rules.measured(documents).collect():
         text = r.text or ""
