@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every document is measured. Mergeable quantile sketches of the measures, one for each language and
-source, give each group its own limits; small groups take those of all documents. Joined to the
-documents, the limits decide which ones are kept. Everything runs as DataFrame expressions.
+source, give each group its own limits; small groups take those of their language, or else of all
+documents. Joined to the documents, the limits decide which ones are kept. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ MEASURES = (
     ("repeated_lines", False, 0.1),
     ("repeated_words", False, 0.1),
 )
+#: Measures whose normal values differ by language, so that limits of other languages say nothing.
+BY_LANGUAGE = {"word_length"}
 
 
 def measured(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -67,14 +69,22 @@ def limits(measures: DataFrame, group: list[str], min_rows: int, reach: float) -
     """Lowest and highest accepted value of each measure for each group.
 
     They lie ``reach`` times the distance of the quartiles beyond these. The sketches of groups of under
-    ``min_rows`` documents are too coarse for that; such groups get the limits of all groups' sketches merged.
+    ``min_rows`` documents are too coarse for that; such groups get the limits of the merged sketches of their
+    language, the first column of ``group``. If that has too few documents as well, they get those of all
+    languages, and no limits for the measures of BY_LANGUAGE.
     """
     names = [name for name, _, _ in MEASURES]
     sketches = measures.groupBy(*group).agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in names])
     sketches = cut_lineage(sketches)
     merged = sketches.agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names])
-    chosen = sketches.join(F.broadcast(merged)).select(  # one row
-        *group, *[F.when(F.col("n") >= min_rows, F.col(name)).otherwise(F.col(f"all_{name}")).alias(name) for name in names])
+    related = sketches.groupBy(F.col(group[0]).alias("related")).agg(F.sum("n").alias("n_related"), *[F.kll_merge_agg_double(name).alias(f"related_{name}") for name in names])
+
+    def sketch(name: str) -> Column:
+        chosen = F.when(F.col("n") >= min_rows, F.col(name)).when(F.col("n_related") >= min_rows, F.col(f"related_{name}"))
+        return chosen if name in BY_LANGUAGE else chosen.otherwise(F.col(f"all_{name}"))
+
+    joined = sketches.join(related, F.col(group[0]).eqNullSafe(F.col("related"))).join(F.broadcast(merged))  # merged is one row
+    chosen = joined.select(*group, *[sketch(name).alias(name) for name in names])
     out = []
     for name, low_fails, spread in MEASURES:
         some = F.kll_sketch_get_n_double(name) > 0

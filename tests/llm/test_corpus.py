@@ -218,6 +218,16 @@ def test_limits_follow_their_group(spark):
     assert 0.09 < most["a"] < 1.0 and 1.09 < most["b"] < 2.0
 
 
+def test_small_groups_follow_their_language(spark):
+    # Words of "zh" are long. Its small source b and the small language "fi" keep theirs.
+    groups = [("en", "a", 5.0, 900), ("zh", "a", 30.0, 300), ("zh", "b", 30.0, 20), ("fi", "a", 12.0, 20)]
+    rows = [(lang, source, 0.0, length + i % 3 / 10, 0.0, 0.0) for lang, source, length, n in groups for i in range(n)]
+    df = spark.createDataFrame(rows, "lang string, source string, symbols_per_word double, word_length double, repeated_lines double, repeated_words double")
+    got = {(r.lang, r.source): r for r in quality_rules.limits(df, ["lang", "source"], 200, 3.0).collect()}
+    assert got["zh", "b"].least_word_length < 30 < got["zh", "b"].most_word_length < 40
+    assert got["fi", "a"].most_word_length is None and got["fi", "a"].most_repeated_words is not None
+
+
 def test_quality_network_learns_and_scores_anything(spark, documents, empty):
     random = np.random.default_rng(4)
     words = ["river", "stone", "light", "under", "garden"]
