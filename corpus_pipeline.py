@@ -16,10 +16,9 @@ from hourcast.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is mostly in one of the languages in ``lang``; texts without letters go."""
+    """Documents whose text is in one or more of the languages in ``lang``; texts without letters go."""
     found = language_mixture.language(F.col("text"), language_mixture.train(docs))
-    known = docs.withColumn("__found", found).where(F.col("__found.lang") != language_mixture.UNKNOWN)
-    return known.where(F.col("__found.score") >= 0.5).select(*docs.columns)
+    return docs.where(found["lang"] != language_mixture.UNKNOWN)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
