@@ -109,7 +109,8 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_label: int = 600, lo
     known = short.join(rated, "doc_id").select("doc_id", "quality").distinct()
     first = [known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label) for label in (0, 1)]
     chosen = F.broadcast(first[0].unionByName(first[1]))  # ids only, so that no text is shuffled
-    rows = documents.select("doc_id", "text").where(F.length("text") <= longest).join(chosen, "doc_id").select("doc_id", "text", "quality").collect()
+    texts = documents.select("doc_id", "text").where(F.length("text") <= longest).join(chosen, "doc_id")
+    rows = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).collect()  # an id may have many texts
     rows.sort(key=lambda r: (r.quality, r.doc_id, r.text))
     return fit([r.text for r in rows], [int(r.quality) for r in rows])
 

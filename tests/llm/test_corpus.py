@@ -228,6 +228,13 @@ def test_small_groups_follow_their_language(spark):
     assert got["fi", "a"].most_word_length is None and got["fi", "a"].most_repeated_words is not None
 
 
+def test_training_takes_one_text_of_each_id(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "fit", lambda texts, labels: texts)
+    df = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert quality_classifier.train(df, labels) == ["other", "text 0"]
+
+
 def test_quality_network_learns_and_scores_anything(spark, documents, empty):
     random = np.random.default_rng(4)
     words = ["river", "stone", "light", "under", "garden"]
