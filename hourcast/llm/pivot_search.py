@@ -72,6 +72,7 @@ def best_of_block(query_ids, queries, query_far, ids, vectors, far, k: int) -> t
     near, query_near = far.astype(np.float32), query_far.astype(np.float32)
     slack = ROUNDING * (1 + max(near.max(initial=0), query_near.max(initial=0)))
     out: tuple[list, list, list] = ([], [], [])
+    first = max(TRIED_FIRST, k)  # fewer would give no k-th best score
     for i, query in enumerate(queries):
         apart = np.zeros(len(ids), np.float32)
         for own, others in zip(query_near[:, i], near):
@@ -79,7 +80,7 @@ def best_of_block(query_ids, queries, query_far, ids, vectors, far, k: int) -> t
         bound = (query_norm[i] + norm - np.maximum(apart - slack, 0).astype(float) ** 2) / 2
         bound += ROUNDING * (1 + np.abs(bound))
         bound[ids == query_ids[i]] = -np.inf
-        tried = np.argpartition(-bound, min(TRIED_FIRST, len(ids) - 1))[:TRIED_FIRST]
+        tried = np.argpartition(-bound, min(first, len(ids) - 1))[:first]
         tried = tried[bound[tried] > -np.inf]
         scores = vectors[tried] @ query
         if len(tried) >= k:

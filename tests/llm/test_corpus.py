@@ -161,6 +161,14 @@ def test_top_products(spark):
     assert pivot_search.top_products(df.where("false"), df).count() == pivot_search.top_products(df, df.where("false")).count() == 0
 
 
+def test_more_products_than_are_tried_first(spark):
+    rows = [(i, [i % 7, i]) for i in range(700)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = pivot_search.top_products(df.where("vec_id = 3"), df, 600).orderBy("rank").collect()
+    want = sorted((-(3 * (i % 7) + 3 * i), i) for i in range(700) if i != 3)[:600]
+    assert [(-r.score, r.vec_id) for r in got] == want
+
+
 def test_personal_data(documents, empty):
     found = documents.select("text", personal_data.find_spans(F.col("text")).alias("s")).select("text", personal_data.listed(F.col("s")).alias("spans"), personal_data.redacted(F.col("text"), F.col("s")).alias("hidden"))
     by = {r.text: r for r in found.collect()}
