@@ -28,13 +28,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
+    """One row of each near-duplicate group: that with the smallest id, null ids last.
 
-    Rows with one id are one document, and stay or go together. Rows without an id cannot be told apart and stay.
+    Ids may repeat or be null, so rows are told apart by keys of their own, written with them.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)  # a hash join sorts no texts
+    path = f"{checkpoint_root(spark)}/keyed-{uuid.uuid4().hex}"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = simhash.near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(keyed.select("__row", "doc_id"), "__row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row")
+    return keyed.join(first.hint("shuffle_hash"), "__row", "left_semi").select(*docs.columns)  # a hash join sorts no texts
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

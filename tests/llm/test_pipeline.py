@@ -13,3 +13,11 @@ def test_texts_in_three_languages_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    other = "seven small birds sing in old trees while a lazy dog sleeps near the warm kitchen door today "
+    rows = [(1, ENGLISH * 5), (1, ENGLISH * 5), (2, ENGLISH * 5), (2, other * 5), (None, GERMAN * 5), (None, GERMAN * 5), (None, ENGLISH * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, ENGLISH * 5), (2, other * 5), (None, GERMAN * 5)} and kept.count() == 3
