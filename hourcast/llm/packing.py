@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.bpe import encoder
-from hourcast.llm.texts import text_function
+from hourcast.llm.texts import release_memory, text_function
 from hourcast.session import cut_lineage
 
 RANKED_TOGETHER = 100_000
@@ -94,6 +94,8 @@ def put_in_place(table: dict[str, np.ndarray]):
     """A function that adds sequence_id and offset to rows with a length and a rank."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # all texts are encoded by now, and the worker may go on to other jobs
+        release_memory()
         spread = int(table["rank"].max(initial=0)) + 1
         keys = table["length"].astype(object) * spread + table["rank"] if spread > 1 << 50 else table["length"] * spread + table["rank"]
         for batch in batches:

@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every document is measured. Mergeable quantile sketches of the measures, one for each language and
-source, give each group its own limits; small groups take those of their language, or else of all
-documents. Joined to the documents, the limits decide which ones are kept. Everything runs as DataFrame expressions.
+source, give each group its own limits; the smaller a group, the more its language and all documents
+count for them. Joined to the documents, the limits decide which ones are kept. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -68,30 +68,37 @@ def rates() -> dict[str, Column]:
 def limits(measures: DataFrame, group: list[str], min_rows: int, reach: float) -> DataFrame:
     """Lowest and highest accepted value of each measure for each group.
 
-    They lie ``reach`` times the distance of the quartiles beyond these. The sketches of groups of under
-    ``min_rows`` documents are too coarse for that; such groups get the limits of the merged sketches of their
-    language, the first column of ``group``. If that has too few documents as well, they get those of all
-    languages, and no limits for the measures of BY_LANGUAGE.
+    They lie ``reach`` times the distance of the quartiles beyond these. A group of n documents, fewer than
+    ``min_rows``, has a share of n / min_rows in its quartiles; the rest is that of its language, the first column
+    of ``group``, and if that is small too, of all documents. So limits change gradually as a group grows. For the
+    measures of BY_LANGUAGE other languages do not count; there, the limits of a small language are wider instead.
     """
     names = [name for name, _, _ in MEASURES]
-    sketches = measures.groupBy(*group).agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in names])
+    sketches = measures.groupBy(*group).agg(*[F.kll_sketch_agg_double(name).alias(name) for name in names])
     sketches = cut_lineage(sketches)
     merged = sketches.agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in names])
-    related = sketches.groupBy(F.col(group[0]).alias("related")).agg(F.sum("n").alias("n_related"), *[F.kll_merge_agg_double(name).alias(f"related_{name}") for name in names])
-
-    def sketch(name: str) -> Column:
-        chosen = F.when(F.col("n") >= min_rows, F.col(name)).when(F.col("n_related") >= min_rows, F.col(f"related_{name}"))
-        return chosen if name in BY_LANGUAGE else chosen.otherwise(F.col(f"all_{name}"))
-
+    related = sketches.groupBy(F.col(group[0]).alias("related")).agg(*[F.kll_merge_agg_double(name).alias(f"related_{name}") for name in names])
     joined = sketches.join(related, F.col(group[0]).eqNullSafe(F.col("related"))).join(F.broadcast(merged))  # merged is one row
-    chosen = joined.select(*group, *[sketch(name).alias(name) for name in names])
+
+    def averaged(name: str, quantile: float) -> Column:
+        value = F.lit(None).cast("double")
+        for sketch in ([] if name in BY_LANGUAGE else [f"all_{name}"]) + [f"related_{name}", name]:
+            n = F.kll_sketch_get_n_double(sketch)
+            own = F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(quantile)))
+            share = F.least(n / min_rows, F.lit(1.0))
+            value = F.coalesce(share * own + (1 - share) * value, own, value)
+        return value
+
+    quartiles = joined.select(*group, *[averaged(name, q).alias(f"{side}_{name}") for name in names for side, q in (("low", 0.25), ("high", 0.75))],
+                              *[F.kll_sketch_get_n_double(f"related_{name}").alias(f"n_{name}") for name in names])
     out = []
     for name, low_fails, spread in MEASURES:
-        some = F.kll_sketch_get_n_double(name) > 0
-        low, high = (F.when(some, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.75))
+        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
         room = reach * F.greatest(high - low, F.lit(spread))
+        if name in BY_LANGUAGE:
+            room *= F.greatest(min_rows / F.greatest(f"n_{name}", F.lit(1)), F.lit(1.0))
         out += [(low - room if low_fails else F.lit(None).cast("double")).alias(f"least_{name}"), (high + room).alias(f"most_{name}")]
-    return chosen.select(*group, *out)
+    return quartiles.select(*group, *out)
 
 
 def judge(documents: DataFrame, min_rows: int = 200, reach: float = 3.0) -> DataFrame:
@@ -110,4 +117,5 @@ def judge(documents: DataFrame, min_rows: int = 200, reach: float = 3.0) -> Data
     inside = F.lit(True)
     for name, _, _ in MEASURES:
         inside &= F.coalesce(F.col(name) >= F.col(f"least_{name}"), F.lit(True)) & F.coalesce(F.col(name) <= F.col(f"most_{name}"), F.lit(True))
-    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & inside).alias("kept"))
+    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & inside).alias("kept"), "n_lines")

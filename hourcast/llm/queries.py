@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm import (bpe, cross_entropy, language_mixture, license_scan, packing, personal_data, pivot_search,
-                          quality_classifier, quality_rules, simhash)
+from hourcast.llm import (bpe, centroid_clusters, cross_entropy, hamming_search, language_mixture, license_scan, packing,
+                          personal_data, pivot_search, quality_classifier, quality_rules, simhash, word_runs)
 
 SEQUENCE_TOKENS = 2048
 
@@ -97,3 +97,33 @@ def score_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     good = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
     scored = cross_entropy.cross_entropy(table(spark, data_dir, "documents"), good)
     return scored.withColumn("score", F.col("background_loss") - F.col("target_loss"))
+
+
+def describe_repeats(documents: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: how many, the longest, and digests of all and of the text without them."""
+    found = documents.select("doc_id", word_runs.repeated_words(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, with its distance and the inertia of its cluster and of all."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", pivot_search.quantised(F.col("embedding")).alias("vector"))
+    assigned, centroids = centroid_clusters.cluster(spark, vectors, dimensions=64)
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = inertia.join(centroids, "cluster").select(  # one row for each cluster
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"), digest.alias("centroid_sha256"))
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 embeddings with the highest inner product with every twentieth embedding."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", hamming_search.usable(F.col("embedding")).alias("vector"))
+    return hamming_search.nearest_products(vectors.where("vec_id % 20 = 0"), vectors)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system. Python workers are reused, and other jobs' memory would come on top."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +47,7 @@ def text_function(work: Callable[[pa.Array], pa.Array], returns: str):
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
         parts = [work(part) for part in slices(texts)]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_arrays(parts) if parts else work(texts)
 
     return apply

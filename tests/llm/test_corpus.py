@@ -233,7 +233,17 @@ def test_small_groups_follow_their_language(spark):
     df = spark.createDataFrame(rows, "lang string, source string, symbols_per_word double, word_length double, repeated_lines double, repeated_words double")
     got = {(r.lang, r.source): r for r in quality_rules.limits(df, ["lang", "source"], 200, 3.0).collect()}
     assert got["zh", "b"].least_word_length < 30 < got["zh", "b"].most_word_length < 40
-    assert got["fi", "a"].most_word_length is None and got["fi", "a"].most_repeated_words is not None
+    assert got["fi", "a"].least_word_length < 0 and got["fi", "a"].most_word_length > 24 and got["fi", "a"].most_repeated_words is not None
+
+
+def test_limits_change_gradually_with_the_size_of_a_group(spark):
+    def most(n):
+        rows = [("en", "a", 0.0, 5.0, 0.0, 0.0)] * 900 + [("en", "b", 1.0, 5.0, 0.0, 0.0)] * n
+        df = spark.createDataFrame(rows, "lang string, source string, symbols_per_word double, word_length double, repeated_lines double, repeated_words double")
+        return quality_rules.limits(df, ["lang", "source"], 200, 3.0).where("source = 'b'").first().most_symbols_per_word
+
+    steps = [most(n) for n in (20, 199, 200, 201, 800)]
+    assert steps == sorted(steps) and steps[3] - steps[1] < 0.01 < steps[4] - steps[0]
 
 
 def test_training_takes_one_text_of_each_id(spark, monkeypatch):
