@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -83,10 +83,13 @@ def with_label(df: DataFrame) -> DataFrame:
 def fit_pipeline(train: DataFrame, params: BoostingParams, trees: int,
                  numeric: Sequence[str] = NUMERIC_FEATURES) -> PipelineModel:
     """Fits encoding, assembly and boosting on the training rows."""
-    enc = fit_zone_encoding(train)
-    n_cat = len(enc.labels) + 1
-    pipe = Pipeline(stages=[enc, assembler(numeric), gbt(params, trees, n_cat)])
-    return pipe.fit(with_label(model_input(train)))
+    enc, vectors = fit_zone_encoding(train), assembler(numeric)
+    # Boosting reads its input several times before it keeps a copy of its own.
+    rows = vectors.transform(enc.transform(with_label(model_input(train)))).select("features", "label").persist()
+    try:
+        return PipelineModel(stages=[enc, vectors, gbt(params, trees, len(enc.labels) + 1).fit(rows)])
+    finally:
+        rows.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,11 @@ def retrain_rows(spark: SparkSession, data_dir: str, trigger_ts: str, counts: Da
     return cut_lineage(FP.retrain_training_set(spark, data_dir, trigger_ts, counts=counts))
 
 
+def retrain_key(trigger_ts: str, rows: str = "retrain") -> str:
+    """Name in the model cache of the model retrained at ``trigger_ts``."""
+    return f"{rows}-{trigger_ts.replace(' ', 'T')}"
+
+
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
 
@@ -111,8 +118,8 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
     """Grows trees until validation RMSE has not improved for ``patience`` rounds.
 
     Spark's boosting cannot resume a fit, so a larger ensemble starts anew.
-    The first has patience + 1 trees, the fewest that can prove a first-round
-    best.  When more are needed, the next ends at the best round plus the patience, or
+    The first has a quarter more trees than the patience, which prove a best
+    among the first rounds.  When more are needed, the next ends at the best round plus the patience, or
     has twice the trees if the error still fell in the second half.  With a fixed
     seed each larger fit repeats the smaller one's trees, so the per-round
     validation curve of the largest fit is the curve of every prefix.  Growing stops once the
@@ -122,7 +129,7 @@ def grow_with_early_stopping(train: DataFrame, val: DataFrame, params: BoostingP
     best round.  ``train_curve=False`` skips the training-set RMSE per round
     (one pass over the training rows) and reports it as null.
     """
-    size = min(params.patience + 1, params.max_trees)
+    size = min(params.patience + max(1, params.patience // 4), params.max_trees)
     while True:
         model = MD.fit_pipeline(train, params, size, numeric)
         val_curve = per_round_rmse(model, val)
@@ -373,7 +380,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.
     a ``key`` that names them in the model cache.
     """
     rows = retrain_rows(spark, data_dir, trigger_ts) if rows is None else rows
-    model, _ = early_stopped(spark, data_dir, rows, f"{key}-{trigger_ts.replace(' ', 'T')}", params)
+    model, _ = early_stopped(spark, data_dir, rows, retrain_key(trigger_ts, key), params)
     train, val = _split(rows)
     sizes = EV.split_sizes(rows).first()
     m = _metrics(MD.predict(model, val))
@@ -403,6 +410,37 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, trigger_ts: str = C.
         "promoted boolean, model_version string")
 
 
+class Retrainer:
+    """Retrains at several trigger times, whose candidate models are fitted side by side in one session.
+
+    Fitting takes many short jobs that leave cores idle one by one. The rows and models depend on the
+    trigger time alone, so they can be made together; the promotion gate, which depends on the
+    promotions before, is applied by ``retrain`` in order.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING, at_once: int = 4):
+        self.spark, self.data_dir, self.params, self.at_once = spark, data_dir, params, at_once
+        self.rows: dict[dt.datetime, DataFrame] = {}
+
+    def prepare(self, triggers: Sequence[dt.datetime]) -> None:
+        """Fits the candidates of the given trigger times, ``at_once`` at a time, and keeps them in the model cache."""
+        new = [t for t in dict.fromkeys(triggers) if t not in self.rows]
+        if len(new) < 2:
+            return
+        panel = stored_panel(self.spark, self.data_dir)
+        for t in new:
+            self.rows[t] = retrain_rows(self.spark, self.data_dir, str(t), panel)
+        fit = inheritable_thread_target(self.spark)(
+            lambda t: early_stopped(self.spark, self.data_dir, self.rows[t], retrain_key(str(t)), self.params))
+        with ThreadPoolExecutor(self.at_once) as pool:
+            list(pool.map(fit, new))
+
+    def retrain(self, trigger_ts: dt.datetime, champion_rmse: float | None = None) -> dict:
+        """Applies the gate to the candidate of ``trigger_ts``, which is fitted first if it was not prepared."""
+        rows = self.rows.pop(trigger_ts, None)
+        return retrain_and_promote(self.spark, self.data_dir, str(trigger_ts), self.params, champion_rmse, rows).first().asDict()
+
+
 def champion_challenger_eval(spark: SparkSession, data_dir: str, trigger_ts: str = C.RETRAIN_TRIGGER,
                              params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Scores the champion and a candidate retrained at ``trigger_ts`` on the same trailing holdout.
@@ -416,7 +454,7 @@ def champion_challenger_eval(spark: SparkSession, data_dir: str, trigger_ts: str
         champion_model, _ = early_stopped(spark, data_dir, base_rows(spark, data_dir), "base", params)
     else:
         champion_model = registry.load(root, str(champ["version"]))
-    candidate, _ = early_stopped(spark, data_dir, rows, f"retrain-{trigger_ts.replace(' ', 'T')}", params)
+    candidate, _ = early_stopped(spark, data_dir, rows, retrain_key(trigger_ts), params)
     _, val = _split(rows)
     c = _metrics(MD.predict(champion_model, val))
     k = _metrics(MD.predict(candidate, val))
