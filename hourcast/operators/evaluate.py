@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourcast import config as C
 from hourcast.functions.calendar import rush_hour_flag
 from hourcast.functions.time import hour_index
+from hourcast.session import cut_lineage
 
 
 def rmse(actual: Column, pred: Column) -> Column:
@@ -146,7 +147,8 @@ def exact_lower_quantiles(values: DataFrame, probs: Sequence[float], n_ranges: i
     spark = values.sparkSession
     parts = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn("rng", F.spark_partition_id())
+    # Stored, because both branches below must see the same ranges: their bounds are sampled anew each time.
+    ranged = cut_lineage(counts.repartitionByRange(parts, "column_name", "value").withColumn("rng", F.spark_partition_id()))
     local_w = Window.partitionBy("rng", "column_name").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("local_rank", F.sum("cnt").over(local_w))

@@ -137,10 +137,10 @@ def store_as_of(acc: DataFrame, as_of: str, ttl_days: int = C.HISTORY_TTL_DAYS)
     return latest.filter(F.col("published_at") > add_days(t, -ttl_days))
 
 
-def hourly_summary(store: DataFrame) -> DataFrame:
-    """Per event hour across the zones reported: zones, total, mean, sample std and peak."""
+def hourly_summary(store: DataFrame, *group: str) -> DataFrame:
+    """Per event hour (of each ``group``) across the zones reported: zones, total, mean, sample std and peak."""
     y = F.col("trip_count")
-    return store.groupBy("pickup_hour").agg(
+    return store.groupBy(*group, "pickup_hour").agg(
         F.count(F.lit(1)).alias("zones"),
         F.sum(y).cast("long").alias("total_demand"),
         F.avg(y.cast("double")).alias("avg_demand"),

@@ -287,3 +287,15 @@ def test_hour_arithmetic_ignores_the_session_time_zone(spark):
     assert [r.h for r in got] == [T(2024, 3, 10, 2, 59, 59), T(2024, 11, 3, 2)]
     assert [r.d for r in got] == [T(2024, 3, 2, 2, 30), T(2024, 10, 26, 1, 30)]
     assert [r.m for r in got] == [30, 30]
+
+
+def test_quartiles_do_not_depend_on_reused_exchanges(spark):
+    from hourcast.operators.evaluate import describe_exact
+
+    values = spark.range(5000).selectExpr("double(pmod(id * 7919, 5000)) as a", "double(id % 3) as b").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = {r.column_name: (r.q25, r.q50, r.q75) for r in describe_exact(values, ["a", "b"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert rows == {"a": (1249.0, 2499.0, 3749.0), "b": (0.0, 1.0, 2.0)}
