@@ -59,6 +59,12 @@ def json_integer(field: Column) -> Column:
     return F.when(is_json_integer(field), F.try_variant_get(field, "$", "bigint"))
 
 
+def json_digits(field: Column) -> Column:
+    """The field as ``bigint`` when it is text of ASCII digits alone that fits one, else null."""
+    text = json_string(field)
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+
+
 def json_string(field: Column) -> Column:
     """The field as text when it is a JSON string, else null."""
     return F.when(is_json_string(field), F.variant_get(field, "$", "string"))

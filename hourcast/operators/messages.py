@@ -25,17 +25,23 @@ def publication_order() -> Column:
     return F.struct("published_at", "kafka_partition", "kafka_offset")
 
 
-def parse_messages(msgs: DataFrame) -> DataFrame:
+def parse_messages(msgs: DataFrame, numbers_as_text: bool = False) -> DataFrame:
     """Raw messages with the decode result and what each message names.
 
     Adds ``zone_id``, ``pickup_hour``, ``trip_count``, ``reason`` (null when
     accepted), and ``named_zone`` / ``named_hour``: the JSON-integer zone and
     the pickup_hour text a message carries even when it is rejected.
 
+    With ``numbers_as_text``, zones and counts sent as text of digits are read as numbers instead of rejected.
+
     The whole decode is one expression whose stages are bound to lambda
     variables (``transform`` over a one-element array), so the JSON text is
     parsed once per row.
     """
+    def number(field: Column) -> Column:
+        whole = codec.json_integer(field)
+        return F.coalesce(whole, codec.json_digits(field)) if numbers_as_text else whole
+
     docs = F.array(codec.json_document(F.col("value")))
     fields = F.transform(docs, lambda d: F.struct(
         codec.is_json_object(d).alias("obj"),
@@ -46,9 +52,9 @@ def parse_messages(msgs: DataFrame) -> DataFrame:
     typed = F.transform(fields, lambda f: F.struct(
         f["obj"].alias("obj"),
         (codec.is_missing(f["z"]) | codec.is_missing(f["t"]) | codec.is_missing(f["n"])).alias("missing"),
-        (codec.is_json_integer(f["z"]) & codec.is_json_integer(f["n"]) & codec.is_json_string(f["t"])).alias("typed"),
-        codec.json_integer(f["z"]).alias("zone"),
-        codec.json_integer(f["n"]).alias("count"),
+        (number(f["z"]).isNotNull() & number(f["n"]).isNotNull() & codec.is_json_string(f["t"])).alias("typed"),
+        number(f["z"]).alias("zone"),
+        number(f["n"]).alias("count"),
         codec.json_string(f["t"]).alias("text"),
     ))
     decided = F.transform(typed, lambda r: F.struct(
@@ -137,6 +143,26 @@ def store_as_of(acc: DataFrame, as_of: str, ttl_days: int = C.HISTORY_TTL_DAYS)
     return latest.filter(F.col("published_at") > add_days(t, -ttl_days))
 
 
+def recover_rejects(messages: DataFrame) -> DataFrame:
+    """Rejected messages whose numbers were sent as text, read again, and whether they change the history store.
+
+    One row per rejected message: ``outcome`` is 'applied' when it is now the latest publication for its
+    zone-hour, 'superseded' when another one is, and 'unrecoverable' when it stays rejected. ``old_count`` is
+    the zone-hour's count from accepted messages alone.
+    """
+    parsed = parse_messages(messages).select("kafka_partition", "kafka_offset", "published_at", "value", *KEY, "trip_count", "reason")
+    rejected = parsed.filter(F.col("reason").isNotNull())
+    again = parse_messages(rejected.select("kafka_partition", "kafka_offset", "published_at", "value", F.col("reason").alias("first_reason")), True)
+    again = again.select("kafka_partition", "kafka_offset", "published_at", "value", F.col("first_reason").alias("reason"), *KEY, "trip_count")
+    order = publication_order()
+    known = accepted(parsed).groupBy(*KEY).agg(F.max_by("trip_count", order).alias("old_count"), F.max(order).alias("accepted_last"))
+    last = again.filter(F.col("zone_id").isNotNull()).groupBy(*KEY).agg(F.max(order).alias("recovered_last"))
+    rows = again.join(last, KEY, "left").join(known, KEY, "left")
+    wins = (order == F.col("recovered_last")) & F.coalesce(order > F.col("accepted_last"), F.lit(True))
+    outcome = F.when(F.col("zone_id").isNull(), "unrecoverable").when(wins, "applied").otherwise("superseded")
+    return rows.select("kafka_partition", "kafka_offset", "reason", outcome.alias("outcome"), *KEY, "trip_count", "old_count", "published_at", "value")
+
+
 def hourly_summary(store: DataFrame, *group: str) -> DataFrame:
     """Per event hour (of each ``group``) across the zones reported: zones, total, mean, sample std and peak."""
     y = F.col("trip_count")

@@ -13,7 +13,7 @@ from hourcast.functions.time import ntz
 from hourcast.operators import panel as P
 from hourcast.plans.training import retrain_and_promote, retrain_rows
 from hourcast.plans.trips import DENSE_PANEL_SQL, read_panel_splits, write_panel_splits
-from hourcast.session import list_dirs, warehouse
+from hourcast.session import cut_lineage, list_dirs, warehouse
 from hourcast.sources import tables
 
 COUNTS_SCHEMA = "pickup_hour timestamp_ntz, PULocationID int, trip_count bigint, month int"
@@ -36,7 +36,11 @@ def monthly_counts(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
     trips = P.months_filter(tables.read_trips(spark, data_dir), wanted)
     counts = P.valid_pickups(trips).groupBy(C.BUCKET, C.SERIES, files[F.col("source_file")].alias("month")).agg(
         F.count(F.lit(1)).alias(C.TARGET))
+    counts = cut_lineage(counts)
     counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out)
+    found = {r["month"] for r in counts.select("month").distinct().collect()}
+    for empty in set(wanted) - found:  # a delivery without valid trips replaces an earlier one too
+        counts.filter("false").drop("month").write.mode("overwrite").parquet(f"{out}/month={empty}")
     return spark.read.schema(COUNTS_SCHEMA).parquet(out).filter(F.col("month") <= month)
 
 

@@ -56,6 +56,23 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.late_messages(accepted_messages(spark, data_dir))
 
 
+def recover_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs rejected messages whose numbers were sent as text, and merges their counts into the history store.
+
+    The repaired store is written beside the streamed one and derived from the topic each time, so a rerun
+    repeats it. Messages that cannot be repaired stay in quarantine with their reason.
+    """
+    found = cut_lineage(M.recover_rejects(tables.spread(tables.read_messages(spark, data_dir))))
+    out = f"{warehouse(spark, data_dir)}/history_store/repaired"
+    applied = found.filter(F.col("outcome") == "applied").select(*M.KEY, F.col("trip_count").alias("repaired"), F.col("published_at").alias("repaired_at"))
+    store = history_store(spark, data_dir).join(applied, M.KEY, "full").select(
+        *M.KEY, F.coalesce("repaired", "trip_count").alias("trip_count"), F.coalesce("repaired_at", "published_at").alias("published_at"))
+    store.write.mode("overwrite").parquet(f"{out}/counts")
+    found.filter(F.col("outcome") == "unrecoverable").select("kafka_partition", "kafka_offset", "published_at", "value", "reason").write.mode(
+        "overwrite").parquet(f"{out}/quarantine")
+    return found.drop("published_at", "value")
+
+
 def message_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-hours whose reported count was revised, with the first and final count."""
     return M.message_revisions(accepted_messages(spark, data_dir))
@@ -283,3 +300,37 @@ SELECT row_number() OVER (ORDER BY pickup_hour, PULocationID)::BIGINT AS seq,
   || '","trip_count":' || trip_count || '}}' AS value
 FROM ({DENSE_PANEL_SQL}) p WHERE pickup_hour >= TIMESTAMP '2025-07-01'
 """
+
+RECOVER_REJECTS_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL}),
+rejected AS (
+  SELECT *, CASE WHEN reason <> 'malformed' THEN decode(value)::JSON END AS doc FROM d WHERE reason IS NOT NULL
+),
+numbers AS (
+  SELECT *, doc ->> '$.pickup_hour' AS t,
+    CASE WHEN json_type(doc, '$.zone_id') IN ('BIGINT', 'UBIGINT') OR json_type(doc, '$.zone_id') = 'VARCHAR'
+      AND regexp_full_match(doc ->> '$.zone_id', '[0-9]+') THEN try_cast(doc ->> '$.zone_id' AS BIGINT) END AS z,
+    CASE WHEN json_type(doc, '$.trip_count') IN ('BIGINT', 'UBIGINT') OR json_type(doc, '$.trip_count') = 'VARCHAR'
+      AND regexp_full_match(doc ->> '$.trip_count', '[0-9]+') THEN try_cast(doc ->> '$.trip_count' AS BIGINT) END AS n
+  FROM rejected
+),
+timed AS (
+  SELECT *, CASE WHEN json_type(doc, '$.pickup_hour') = 'VARCHAR'
+      AND regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+    THEN try_cast(replace(t, 'T', ' ') AS TIMESTAMP) END AS ts FROM numbers
+),
+again AS (
+  SELECT kafka_partition, kafka_offset, published_at, reason, coalesce(z BETWEEN 1 AND 263 AND n >= 0 AND ts IS NOT NULL, false) AS good,
+    CASE WHEN good THEN z::INTEGER END AS zone_id, CASE WHEN good THEN ts END AS pickup_hour, CASE WHEN good THEN n END AS trip_count
+  FROM timed
+),
+candidates AS (
+  SELECT zone_id, pickup_hour, published_at, kafka_partition, kafka_offset FROM d WHERE reason IS NULL
+  UNION ALL SELECT zone_id, pickup_hour, published_at, kafka_partition, kafka_offset FROM again WHERE good
+),
+winners AS (SELECT zone_id, pickup_hour, max((published_at, kafka_partition, kafka_offset)) AS last FROM candidates GROUP BY ALL)
+SELECT a.kafka_partition, a.kafka_offset, a.reason,
+  CASE WHEN NOT good THEN 'unrecoverable' WHEN last = (a.published_at, a.kafka_partition, a.kafka_offset) THEN 'applied' ELSE 'superseded' END AS outcome,
+  a.zone_id, a.pickup_hour, a.trip_count, s.trip_count AS old_count
+FROM again a LEFT JOIN winners USING (zone_id, pickup_hour) LEFT JOIN ({HISTORY_STORE_SQL}) s USING (zone_id, pickup_hour)
+"""

@@ -4,6 +4,7 @@ import datetime
 import os
 import shutil
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,33 @@ def test_forecasts_for_all_zones(spark, folder):
     assert (rows.hours_found == 168).all() and (rows.predicted_demand >= 0).all()
 
 
+def test_forecasts_of_the_next_day_build_on_each_other(spark, folder):
+    as_of = "2025-07-05 08:30:00"
+    now = forecasts.forecast_all_zones(spark, folder, as_of, FEW_TREES).toPandas().set_index("zone_id").sort_index()
+    ahead = forecasts.forecast_day_ahead(spark, folder, as_of, FEW_TREES, steps=3).toPandas()
+    assert len(ahead) == 263 * 3 and not ahead.isna().any().any()
+    first, second, third = (ahead[ahead.step == i].set_index("zone_id").sort_index() for i in (1, 2, 3))
+    for name in ("lag_1h", "lag_24h", "lag_168h", "predicted_demand", "pickup_hour"):
+        assert (first[name] == now[name]).all()
+    for earlier, later in ((first, second), (second, third)):
+        assert later.lag_1h.to_numpy() == pytest.approx(earlier.predicted_demand.to_numpy(), abs=0.0051)
+    assert set((second.pickup_hour - first.pickup_hour).dt.total_seconds()) == {3600}
+
+
+def test_candidates_fitted_side_by_side_are_those_of_single_retrains(spark, folder):
+    times = [datetime.datetime(2025, 7, 5, 23), datetime.datetime(2025, 7, 6, 22)]
+    retrainer = training.Retrainer(spark, folder, FEW_TREES)
+    retrainer.prepare([*times, times[0]])
+    assert sorted(retrainer.rows) == times
+    params = replace(FEW_TREES, max_trees=3)  # other settings, so that the cache holds no such model
+    for time in times:
+        together = retrainer.retrain(time, champion_rmse=0.0)
+        alone = training.retrain_and_promote(spark, folder, str(time), params, champion_rmse=0.0).first()
+        assert together["train_rows"] == alone.train_rows and not together["promoted"]
+        curve = training.early_stopped(spark, folder, None, training.retrain_key(str(time)), params)[1]
+        assert min(r.val_rmse for r in curve.filter("round <= 2").collect()) == pytest.approx(together["val_rmse"])
+
+
 def test_the_history_store_holds_what_was_known(spark):
     def hour(text: str) -> str:
         return f"timestamp_ntz'2025-07-{text}'"
