@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourcast.config import FEATURE_COLUMNS, HISTORY_FEATURES, BoostingParams
 from hourcast.operators import requests as R
 from hourcast.operators.messages import accepted, decode_messages
-from hourcast.plans import deliveries, forecasts, lifecycle, residuals, training, trips
+from hourcast.plans import deliveries, forecasts, lifecycle, residuals, shadow, training, trips
 from tests.conftest import data_root
 
 FEW_TREES = BoostingParams(max_trees=2, patience=1)
@@ -114,6 +114,19 @@ def test_forecasts_of_the_next_day_build_on_each_other(spark, folder):
     assert set((second.pickup_hour - first.pickup_hour).dt.total_seconds()) == {3600}
 
 
+def test_candidate_runs_beside_the_champion(spark, folder):
+    before = training.registry.versions(spark, training.registry_root(spark, folder)).count()
+    weeks = shadow.shadow_evaluation(spark, folder, "2025-06-25 23:00:00", FEW_TREES).orderBy("week_start").collect()
+    last = trips.panel(spark, folder).agg(F.max("pickup_hour")).first()[0]
+    hours = (last - datetime.datetime(2025, 6, 25, 23)).total_seconds() / 3600
+    assert sum(w.rows for w in weeks) == 263 * hours and weeks[0].week_start == datetime.date(2025, 6, 23)
+    assert weeks[0].champion_rmse == pytest.approx(weeks[0].champion_rmse_to_date)
+    total = sum(w.rows * w.candidate_rmse**2 for w in weeks) / sum(w.rows for w in weeks)
+    assert weeks[-1].candidate_rmse_to_date == pytest.approx(total**0.5)
+    assert all(w.promote == (w.candidate_rmse_to_date < 0.95 * w.champion_rmse_to_date) for w in weeks)
+    assert training.registry.versions(spark, training.registry_root(spark, folder)).count() == before
+
+
 def test_candidates_fitted_side_by_side_are_those_of_single_retrains(spark, folder):
     times = [datetime.datetime(2025, 7, 5, 23), datetime.datetime(2025, 7, 6, 22)]
     retrainer = training.Retrainer(spark, folder, FEW_TREES)
