@@ -15,9 +15,23 @@ from hourcast.llm import language_mixture, packing, personal_data, quality_class
 from hourcast.session import checkpoint_root
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one or more of the languages in ``lang``; texts without letters go."""
-    found = language_mixture.language(F.col("text"), language_mixture.train(docs))
+    """Documents whose text is in one or more of the languages in ``lang``; texts without letters go.
+
+    If no text has a ``lang``, no language is known to tell others from, and all texts with letters stay.
+    """
+    models = language_mixture.train(docs)
+    if not models.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_mixture.language(F.col("text"), models)
     return docs.where(found["lang"] != language_mixture.UNKNOWN)
 
 
@@ -32,21 +46,24 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Ids may repeat or be null, so rows are told apart by keys of their own, written with them.
     """
-    path = f"{checkpoint_root(spark)}/keyed-{uuid.uuid4().hex}"
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    path, row = f"{checkpoint_root(spark)}/keyed-{uuid.uuid4().hex}", unused(docs, "row_key")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     keyed = spark.read.parquet(path)
-    groups = simhash.near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(keyed.select("__row", "doc_id"), "__row")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")
-    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row")
-    return keyed.join(first.hint("shuffle_hash"), "__row", "left_semi").select(*docs.columns)  # a hash join sorts no texts
+    groups = simhash.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(keyed.select(row, "doc_id"), row)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("key"))
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.key").alias(row))
+    return keyed.join(first.hint("shuffle_hash"), row, "left_semi").select(*docs.columns)  # a hash join sorts no texts
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text."""
-    found = docs.withColumn("__spans", personal_data.find_spans(F.col("text")))
-    hidden = found.withColumn("text", personal_data.redacted(F.col("text"), F.col("__spans")))
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """All documents, with personal data replaced by its kind; ``n_chars``, if there is one, follows the new text."""
+    spans = unused(docs, "spans")
+    hidden = docs.withColumn(spans, personal_data.find_spans(F.col("text")))
+    hidden = hidden.withColumn("text", personal_data.redacted(F.col("text"), F.col(spans)))
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
