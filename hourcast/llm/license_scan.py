@@ -4,7 +4,8 @@ Pairs of words of all texts are joined, by hash, to the places where license tem
 one notice share the difference of the two places, their diagonal. Diagonals that lie close together, as
 after a missing word, are merged. Pairs may skip a word, so that the words beside a missing, added or
 changed one still count. A notice counts if it has enough of its template's words, and all those that tell
-it from similar licenses. Everything runs as DataFrame operations.
+it from similar licenses. Whole license texts are found in the same way, by runs of four words in place of
+pairs, as many pairs of a long text are everyday language. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -12,9 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourcast.llm import license_texts
+
 REACH = 2
+RUN = 4
+#: Templates with more words than this are found by runs of RUN words.
+LONG = 25
 NEAR = 2
 COVERED = 0.75
+#: With up to this many hashes, words are compared with them before the join, which then broadcasts the templates.
+FEW_HASHES = 20_000
 SEPARATORS = r"[\x00-/:-`{-\x7f]+"
 
 #: Phrases that must stand word for word, with their labels.
@@ -34,6 +42,10 @@ NOTICES = (
     ("licensed under cc by nc 4 0", "cc-by-nc-4.0", "cc nc 4"),
     ("subject to the terms of the mozilla public license", "mpl", "mozilla"),
     ("licensed under the gnu lesser general public license", "lgpl", "lesser"),
+    (license_texts.MIT, "mit", "sublicense"),
+    (license_texts.BSD_3_CLAUSE, "bsd-3-clause", "endorse"),
+    (license_texts.ISC, "isc", "appear"),
+    (license_texts.ZLIB, "zlib", ""),
 )
 
 
@@ -46,26 +58,34 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(plain, SEPARATORS), "")
 
 
-def word_pairs(words: Column) -> Column:
-    """The hash of every two words at most REACH places apart, with the place of the first and their distance."""
+def word_groups(words: Column) -> Column:
+    """The hash of every two words at most REACH places apart and of every RUN words in a row, with the place
+    of the first word and the distance of the last."""
 
-    def apart(reach: int) -> Column:
-        pairs = F.transform(words, lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + reach)).alias("hash"), i.alias("at"), F.lit(reach).alias("reach")))
-        return F.slice(pairs, F.lit(1), F.greatest(F.size(words) - reach, F.lit(0)))
+    def hashed(steps: list[int]) -> Column:
+        groups = F.transform(words, lambda word, i: F.struct(
+            F.xxhash64(word, *[F.get(words, i + step) for step in steps]).alias("hash"), i.alias("at"), F.lit(steps[-1]).alias("reach")))
+        return F.slice(groups, F.lit(1), F.greatest(F.size(words) - steps[-1], F.lit(0)))
 
-    return F.concat(*map(apart, range(1, REACH + 1)))
+    return F.concat(*[hashed([reach]) for reach in range(1, REACH + 1)], hashed(list(range(1, RUN))))
 
 
-def templates(spark: SparkSession) -> DataFrame:
-    """One row for each pair of words of each template; exact phrases have pairs of neighbours only."""
+def standard_notices(spark: SparkSession) -> DataFrame:
+    """The phrases and notices of this module: notice, label, needed (words that it must have) and exact."""
     rows = [(text, label, "", True) for text, label in PHRASES] + [(*notice, False) for notice in NOTICES]
-    every = F.array(*[F.struct(F.lit(i).alias("template"), F.lit(t).alias("notice"), F.lit(label).alias("label"), F.lit(exact).alias("exact"),
-                               F.array(*[F.lit(t.split().index(word)) for word in needed.split()]).cast("array<int>").alias("needed"))
-                      for i, (t, label, needed, exact) in enumerate(rows)])
-    df = spark.range(1).select(F.explode(every).alias("t")).select("t.*").withColumn("words", words_of(F.col("notice")))
-    df = df.select("template", "label", "exact", "needed", F.size("words").alias("size"), F.explode(word_pairs(F.col("words"))).alias("pair"))
-    df = df.where(~F.col("exact") | (F.col("pair.reach") == 1))
-    return df.select("template", "label", "exact", "needed", "size", F.col("pair.hash").alias("hash"), F.col("pair.at").alias("template_at"), F.col("pair.reach").alias("template_reach"))
+    every = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(("notice", "label", "needed", "exact"), row)]) for row in rows])
+    return spark.range(1).select(F.inline(every))
+
+
+def templates(notices: DataFrame) -> DataFrame:
+    """One row for each group of words of each notice; exact phrases have pairs of neighbours only."""
+    df = notices.select(F.xxhash64("notice", "label").alias("template"), "label", F.coalesce("exact", F.lit(False)).alias("exact"),
+                        words_of(F.col("needed")).alias("needed"), words_of(F.col("notice")).alias("words"))
+    places = F.transform("needed", lambda word: (F.array_position("words", word) - 1).cast("int"))
+    df = df.select("template", "label", "exact", places.alias("needed"), F.size("words").alias("size"), F.explode(word_groups(F.col("words"))).alias("group"))
+    long = (F.col("size") > LONG) & ~F.col("exact")
+    df = df.where(F.when(F.col("exact"), F.col("group.reach") == 1).otherwise(long == (F.col("group.reach") == RUN - 1)))
+    return df.select("template", "label", "exact", "needed", "size", F.col("group.hash").alias("hash"), F.col("group.at").alias("template_at"), F.col("group.reach").alias("template_reach"))
 
 
 def text_key(text: Column) -> Column:
@@ -73,26 +93,31 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def find_notices(documents: DataFrame) -> DataFrame:
+def find_notices(documents: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """License notices in every text: doc_id, text_key, label, exact, start and end in words, and coverage from 0 to 1.
 
     Needs columns doc_id and text; others are ignored. A null text counts as empty. Rows that repeat an id
-    and its text have their notices listed once.
+    and its text have their notices listed once. ``notices`` has the columns of ``standard_notices``, the
+    default; add rows to that for more licenses. A notice of less than two words is never found.
     """
-    known = templates(documents.sparkSession)  # about two hundred rows
-    hashes = [row["hash"] for row in known.select("hash").distinct().collect()]
+    known = templates(standard_notices(documents.sparkSession) if notices is None else notices)
+    hashes = [row["hash"] for row in known.select("hash").distinct().limit(FEW_HASHES + 1).collect()]
     worded = documents.select("doc_id", text_key(F.col("text")).alias("text_key"), words_of(F.col("text")).alias("words"))
-    pairs = F.filter(word_pairs(F.col("words")), lambda pair: pair["hash"].isin(hashes))
-    paired = worded.select("doc_id", "text_key", F.explode(pairs).alias("pair")).select("doc_id", "text_key", "pair.*")
-    votes = paired.join(F.broadcast(known), "hash").where(~F.col("exact") | (F.col("reach") == 1))
+    groups = word_groups(F.col("words"))
+    if len(hashes) <= FEW_HASHES:
+        groups, known = F.filter(groups, lambda group: group["hash"].isin(hashes)), F.broadcast(known)
+    grouped = worded.select("doc_id", "text_key", F.explode(groups).alias("group")).select("doc_id", "text_key", "group.*")
+    votes = grouped.join(known, "hash").where(~F.col("exact") | (F.col("reach") == 1))
 
     document = ["doc_id", "text_key", "template", "label", "exact", "needed", "size"]
-    both = F.array(F.col("template_at"), F.col("template_at") + F.col("template_reach"))
+    step = F.when(F.col("template_reach") < RUN - 1, F.col("template_reach")).otherwise(1)
+    places = F.sequence(F.col("template_at"), F.col("template_at") + F.col("template_reach"), step)
     diagonals = votes.groupBy(*document, (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
-        F.array_distinct(F.flatten(F.collect_set(both))).alias("covered"), F.min("at").alias("start"), F.max(F.col("at") + F.col("reach") + 1).alias("end"))
-    # A lone pair of a longer notice is everyday language; what could still add up with its neighbours stays.
+        F.array_distinct(F.flatten(F.collect_set(places))).alias("covered"), F.min("at").alias("start"), F.max(F.col("at") + F.col("reach") + 1).alias("end"))
+    # A long text may name its owner in several words more or less than the template.
+    near = F.greatest(F.lit(NEAR), F.floor(F.col("size") / 10))
     place = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(place) > NEAR, F.lit(True)) | F.col("exact")
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(place) > near, F.lit(True)) | F.col("exact")
     merged = diagonals.withColumn("run", F.sum(apart.cast("int")).over(place)).groupBy(*document, "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"))
     coverage = F.size("covered") / F.col("size")
@@ -100,12 +125,12 @@ def find_notices(documents: DataFrame) -> DataFrame:
     return merged.where(verified).select("doc_id", "text_key", "label", "exact", "start", "end", coverage.alias("coverage"))
 
 
-def scan(documents: DataFrame) -> DataFrame:
+def scan(documents: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """One row for each document: n_words, places of the exact phrases (n_base, first_word, last_word), labels and score.
 
-    ``base_labels`` are those of exact phrases, ``labels`` all; ``score`` is the best coverage, 0 without a notice.
+    ``base_labels`` are those of exact phrases, ``labels`` all; ``score`` is the best coverage, 0 without a notice. ``notices`` is as in ``find_notices``.
     """
-    found = find_notices(documents).groupBy("doc_id", "text_key").agg(
+    found = find_notices(documents, notices).groupBy("doc_id", "text_key").agg(
         F.count(F.when(F.col("exact"), 1)).alias("n_base"),
         F.min(F.when(F.col("exact"), F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(F.col("exact"), F.col("start"))).cast("long").alias("last_word"),
