@@ -42,3 +42,8 @@ def test_all_history_features_need_one_exchange(spark):
 def test_no_python_udf_in_batch_plans(spark, job):
     text = plan_text(job(spark, os.path.join(data_root(), "sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+def test_requests_are_joined_before_they_are_spread_over_hours(spark):
+    text = plan_text(serving.lookup_history(spark, os.path.join(data_root(), "sf0.001")))
+    assert text.index("Generate explode") < text.index("Join")
