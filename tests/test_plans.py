@@ -7,6 +7,7 @@ import os
 import pytest
 
 from hourcast.operators import features as FE
+from hourcast.operators import messages as M
 from hourcast.plans import evaluation, messages, monitoring, serving, trips
 from tests.conftest import data_root
 
@@ -47,3 +48,15 @@ def test_no_python_udf_in_batch_plans(spark, job):
 def test_requests_are_joined_before_they_are_spread_over_hours(spark):
     text = plan_text(serving.lookup_history(spark, os.path.join(data_root(), "sf0.001")))
     assert text.index("Generate explode") < text.index("Join")
+
+
+def test_rejects_are_recovered_with_one_pass_over_the_topic(spark, monkeypatch):
+    parse, passes = M.parse_messages, []
+
+    def counted(msgs, numbers_as_text=False):
+        passes.append(numbers_as_text)
+        return parse(msgs, numbers_as_text)
+
+    monkeypatch.setattr(M, "parse_messages", counted)
+    messages.recover_rejects(spark, os.path.join(data_root(), "sf0.001"))
+    assert passes == [False, True]  # all messages, then the rejected ones with numbers as text
