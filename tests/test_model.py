@@ -3,6 +3,8 @@ loading a model keeps its predictions."""
 
 import datetime as dt
 import tempfile
+import threading
+from functools import partial
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -14,7 +16,7 @@ from hourcast.operators import evaluate as EV
 from hourcast.operators import features as FE
 from hourcast.operators import model as MD
 from hourcast.operators import profiles as PR
-from hourcast.plans.training import grow_with_early_stopping, next_size
+from hourcast.plans.training import grow_with_early_stopping, next_size, side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +93,16 @@ def test_late_best_rounds_need_few_ensembles():
     assert grown(160) == [62, 174, 210]  # the error had stood for 14 rounds, so only the proof was missing
 
 
+def test_jobs_run_side_by_side_in_order(spark):
+    both = threading.Barrier(2, timeout=60)  # opens only when two jobs wait at it together
+
+    def job(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert side_by_side(spark, [partial(job, 3), partial(job, 5)]) == [3, 5]
+
+
 def test_zone_errors(spark):
     import pandas as pd
     from hourcast.plans.training import zone_errors
