@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from hourcast.functions.time import ntz, week_start_date
 from hourcast.operators import features as FE
 from hourcast.operators import model as MD
 from hourcast.operators import profiles as PR
-from hourcast.plans.training import champion_at, early_stopped, retrain_key, retrain_rows
+from hourcast.plans.training import champion_at, early_stopped, retrain_key, retrain_rows, side_by_side
 from hourcast.plans.trips import stored_panel
 
 NEVER = "9999-12-31 00:00:00"
@@ -42,8 +44,9 @@ def shadow_evaluation(spark: SparkSession, data_dir: str, trigger_ts: str = C.RE
     """
     panel = stored_panel(spark, data_dir)
     candidate_rows = retrain_rows(spark, data_dir, trigger_ts, panel)
-    candidate, _ = early_stopped(spark, data_dir, candidate_rows, retrain_key(trigger_ts), params)
-    champion, champion_train, _ = champion_at(spark, data_dir, trigger_ts, params)
+    (candidate, _), (champion, champion_train, _) = side_by_side(spark, [
+        partial(early_stopped, spark, data_dir, candidate_rows, retrain_key(trigger_ts), params),
+        partial(champion_at, spark, data_dir, trigger_ts, params)])
     rows = FE.build_features(panel).filter(F.col(C.BUCKET) > ntz(trigger_ts))
     for name, model, train in (("champion", champion, champion_train), ("candidate", candidate, candidate_rows.filter("split = 'train'"))):
         with_profile = PR.attach_profile(rows, PR.seasonal_profile(train.drop("zone_hour_avg"), NEVER))
