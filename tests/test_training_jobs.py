@@ -114,6 +114,18 @@ def test_forecasts_of_the_next_day_build_on_each_other(spark, folder):
     assert set((second.pickup_hour - first.pickup_hour).dt.total_seconds()) == {3600}
 
 
+def test_steps_ahead_share_their_columns(spark, monkeypatch):
+    made, columns = [], forecasts.features_of_counts
+    monkeypatch.setattr(forecasts, "features_of_counts", lambda counts: made.append(1) or columns(counts))
+    monkeypatch.setattr(forecasts.MD, "predict", lambda model, rows: rows.withColumn("prediction", F.expr("lag_1h + zone_hour_avg")))
+    histories = spark.range(1, 3).selectExpr("int(id) as zone_id", "array_repeat(double(id), 168) as counts")
+    profile = spark.sql("select 1 as PULocationID, 23 as hour_of_day, 10.0D as zone_hour_avg union all select 1, 0, 5.0D")
+    got = forecasts.forecast_ahead(None, profile, histories, "2025-07-15 23:30:00", 3).orderBy("zone_id", "step").collect()
+    assert [(r.zone_id, r.step, r.pickup_hour.hour, r.prediction) for r in got] == [
+        (1, 1, 23, 11.0), (1, 2, 0, 16.0), (1, 3, 1, 16.0), (2, 1, 23, 2.0), (2, 2, 0, 2.0), (2, 3, 1, 2.0)]
+    assert len(made) == 1
+
+
 def test_candidate_runs_beside_the_champion(spark, folder):
     before = training.registry.versions(spark, training.registry_root(spark, folder)).count()
     weeks = shadow.shadow_evaluation(spark, folder, "2025-06-25 23:00:00", FEW_TREES).orderBy("week_start").collect()
